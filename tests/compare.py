@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return v.isoformat()
+        return _norm(pd.Timestamp(v))
     if hasattr(v, "timestamp") and hasattr(v, "hour"):
         ts = pd.Timestamp(v)
         return _norm(ts)
