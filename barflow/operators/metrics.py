@@ -25,6 +25,14 @@ def accuracy(scored: DataFrame, group_cols: list[str], score_col: str = "proba",
 def roc_auc(scored: DataFrame, group_cols: list[str], score_col: str = "proba", label_col: str = "target",
             bins: int = 256) -> DataFrame:
     """Positives, negatives and exact AUC per group; null AUC with one class only."""
+    if not group_cols:
+        whole = roc_auc(scored.withColumn("_all", F.lit(0)), ["_all"], score_col, label_col, bins)
+        totals = scored.sparkSession.range(1).select(F.lit(0).alias("_all"))
+        return totals.join(whole, "_all", "left").select(
+            F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
+            F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
+            "auc",
+        )
     label = F.col(label_col).cast("int")
     per_score = scored.groupBy(*group_cols, score_col).agg(
         F.sum(label).cast("bigint").alias("pos"), F.sum(F.lit(1) - label).cast("bigint").alias("neg")
