@@ -126,7 +126,7 @@ WITH p AS (
     SELECT page_id, symbol, market, "interval",
            from_json(body, '[["VARCHAR"]]') AS rows
     FROM exchange_pages
-    WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
+    WHERE http_status = 200 AND body IS NOT NULL AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'ARRAY'),
 k AS (SELECT page_id, symbol, market, "interval", unnest(rows) AS k FROM p)
 SELECT page_id, symbol, market, "interval",
        epoch_ms(coalesce(TRY_CAST(k[1] AS BIGINT), CAST(TRY_CAST(k[1] AS DOUBLE) AS BIGINT))) AS open_time,
@@ -142,7 +142,7 @@ p AS (
                              "candles":[{"ts":"BIGINT","open":"DOUBLE","high":"DOUBLE","low":"DOUBLE",
                                          "close":"DOUBLE","vol":"DOUBLE"}]}') AS j
     FROM candle_payloads
-    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT')
+    WHERE body IS NOT NULL AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT')
 """
 
 DECODE_CANDLE_PAYLOADS_SQL = f"""

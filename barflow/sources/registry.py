@@ -136,7 +136,7 @@ def probability_snapshots(snapshots: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB).
 SCAN_MODEL_METADATA_SQL = """
-WITH r AS (SELECT *, json_valid(metadata) AND json_type(metadata) = 'OBJECT' AS ok FROM model_registry)
+WITH r AS (SELECT *, (CASE WHEN json_valid(metadata) THEN json_type(metadata) END) = 'OBJECT' AS ok FROM model_registry)
 SELECT model_id, version,
        coalesce(CASE WHEN ok THEN json_extract_string(metadata, '$.model_info.tag') END, tag) AS tag,
        TRY_CAST(CASE WHEN ok THEN json_extract_string(metadata, '$.data_info.days_back') END AS INTEGER) AS days_back,
@@ -155,7 +155,7 @@ PROBABILITY_SNAPSHOTS_SQL = """
 WITH s AS (
     SELECT strptime(regexp_extract(file_name, '^probs_(\\d{8}T\\d{6})Z\\.json$', 1), '%Y%m%dT%H%M%S') AS snapshot_ts, body
     FROM prob_snapshots
-    WHERE regexp_matches(file_name, '^probs_\\d{8}T\\d{6}Z\\.json$') AND json_valid(body) AND json_type(body) = 'OBJECT'),
+    WHERE regexp_matches(file_name, '^probs_\\d{8}T\\d{6}Z\\.json$') AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'),
 e AS (SELECT snapshot_ts, unnest(json_keys(body)) AS symbol, body FROM s)
 SELECT snapshot_ts, symbol, CAST(json_extract(body, '$."' || symbol || '"') AS DOUBLE) AS proba,
        snapshot_ts = (SELECT max(snapshot_ts) FROM s) AS is_latest
