@@ -7,6 +7,11 @@ many tasks), numbers rows inside each sorted partition, and adds the count
 of the group's rows held by earlier partitions.  The offsets table has at
 most one row per (partition, group) pair, i.e. fewer than partitions plus
 groups, so broadcasting it is bounded.
+
+The sorted, numbered rows are checkpointed to the shared checkpoint folder
+before they are counted: the counts and the rows must see the very same
+partitions, and a range shuffle planned twice (or recomputed after a lost
+executor) may sample different boundaries.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import daily_keep_count, live_keep_count, utc_date
+from barflow.session import shared_dir
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -38,7 +44,8 @@ def rank_in_groups(
     number of groups must stay moderate (dates, runs), not one per row.
     """
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    tagged = df.sort(*keys).withColumn("_rid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
+    tagged = df.sort(*keys).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), 33))
     per_part = tagged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")

@@ -32,9 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
     no such setting gets a fresh folder of its own, which is then recorded as
     the session's checkpoint folder.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
