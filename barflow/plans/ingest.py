@@ -62,9 +62,17 @@ def upsert_candles(spark: SparkSession, store_path: str, rows: DataFrame, quaran
     staged = spark.read.schema(STORE_SCHEMA).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(store_path))
+    if staging_path is None:
+        remove_path(spark, staging)
     return spark.createDataFrame([(d,) for d in touched], "date date")
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Deletes a staging folder this module created earlier in the same run."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def run_upsert_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                        table: str = "candles_1m") -> DataFrame:
     """Upsert job over a stored candle table into a fresh store; returns the store's rows."""
