@@ -5,23 +5,27 @@ its frame holds the full count of non-null inputs.  Horizons scale with the
 bar width: ``nX = max(seconds(X) // bar_sec, 1)``.  Division by zero gives
 null (``try_divide``), never an error or infinity.
 
-Everything is one ``Window.partitionBy('symbol').orderBy('ts')`` spec, so the
-plan needs a single exchange on symbol; the volatility and RSI layers read
-``ret_5m`` and add a second window pass over the same sorted partition.
+All frames are one window spec over each symbol's series cut into bounded
+chunks (:mod:`barflow.operators.series`), padded with as many earlier rows as
+the longest lookback needs, so even a symbol holding most of the table is
+spread over many tasks.  The volatility and RSI layers read ``ret_5m`` and add
+a second window pass over the same sorted chunk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow import FEATURE_NAMES
 from barflow.functions import horizon_rows, safe_div
 from barflow.operators.bars import BARS_300_SQL
+from barflow.operators.series import chunk_series, over_series
+
 
 def series():
-    """Each symbol's rows in time order."""
-    return Window.partitionBy("symbol").orderBy("ts")
+    """Each symbol's rows in time order, within one chunk of its series."""
+    return chunk_series()
 
 
 def _last(n: int):
@@ -54,16 +58,22 @@ def horizons(bar_sec: int) -> dict[str, int]:
     }
 
 
+def lookback(bar_sec: int) -> int:
+    """Rows before a bar that any of the eleven features reads."""
+    h = horizons(bar_sec)
+    return max(h["n24h"], h["n4h"] + h["n5m"], h["n1h"] + h["n5m"], 14 + h["n5m"])
+
+
 def lagged_returns(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
     h = horizons(bar_sec)
-    return bars.withColumns(
+    return over_series(bars, lambda df: df.withColumns(
         {
             "ret_5m": lag_return(h["n5m"]),
             "ret_1h": lag_return(h["n1h"]),
             "ret_4h": lag_return(h["n4h"]),
             "ret_24h": lag_return(h["n24h"]),
         }
-    )
+    ), before=h["n24h"])
 
 
 def price_structure(bars: DataFrame) -> DataFrame:
@@ -78,11 +88,13 @@ def price_structure(bars: DataFrame) -> DataFrame:
 
 def volume_spike(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
     n1h = horizons(bar_sec)["n1h"]
-    return bars.withColumn("vol_spike", safe_div(F.col("volume"), full_mean("volume", n1h)))
+    return over_series(bars, lambda df: df.withColumn("vol_spike", safe_div(F.col("volume"), full_mean("volume", n1h))),
+                       before=n1h)
 
 
 def sma_distance(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("sma_distance", safe_div(F.col("close"), full_mean("close", 14)) - F.lit(1.0))
+    return over_series(bars, lambda df: df.withColumn("sma_distance", safe_div(F.col("close"), full_mean("close", 14)) - F.lit(1.0)),
+                       before=14)
 
 
 def _with_ret_5m(bars: DataFrame, bar_sec: int) -> DataFrame:
@@ -93,27 +105,36 @@ def _with_ret_5m(bars: DataFrame, bar_sec: int) -> DataFrame:
 
 def rolling_volatility(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
     h = horizons(bar_sec)
-    df = _with_ret_5m(bars, bar_sec)
-    return df.withColumns(
-        {"volatility_1h": full_stddev("ret_5m", h["n1h"]), "volatility_4h": full_stddev("ret_5m", h["n4h"])}
-    )
+
+    def build(df: DataFrame) -> DataFrame:
+        return _with_ret_5m(df, bar_sec).withColumns(
+            {"volatility_1h": full_stddev("ret_5m", h["n1h"]), "volatility_4h": full_stddev("ret_5m", h["n4h"])}
+        )
+
+    return over_series(bars, build, before=max(h["n1h"], h["n4h"]) + h["n5m"])
 
 
 def rsi14(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
     """RSI from simple 14-row means; a null return counts as 0, a flat series gives 0."""
-    df = _with_ret_5m(bars, bar_sec)
+    return over_series(bars, lambda df: _with_ret_5m(df, bar_sec).withColumn("rsi14", _rsi()),
+                       before=14 + horizons(bar_sec)["n5m"])
+
+
+def _rsi():
     r = F.coalesce(F.col("ret_5m"), F.lit(0.0))
     frame = _last(14)
     gain = F.avg(F.greatest(r, F.lit(0.0))).over(frame)
     loss = F.avg(F.greatest(-r, F.lit(0.0))).over(frame)
     rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(1e-10)))
-    return df.withColumn("rsi14", F.when(F.count(F.lit(1)).over(frame) == 14, rsi))
+    return F.when(F.count(F.lit(1)).over(frame) == 14, rsi)
 
 
-def build_features(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
-    """Bars plus all eleven features in model order; every bar is kept."""
+def _feature_columns(bars: DataFrame, bar_sec: int) -> DataFrame:
+    """All eleven features over chunked rows (chunk columns are kept)."""
     h = horizons(bar_sec)
     base = bars.select(
+        "_chunk",
+        "_core",
         "symbol",
         "ts",
         "open",
@@ -130,19 +151,32 @@ def build_features(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
         (safe_div(F.col("close"), F.col("open")) - F.lit(1.0)).alias("bar_return"),
         (safe_div(F.col("close"), full_mean("close", 14)) - F.lit(1.0)).alias("sma_distance"),
     )
-    r = F.coalesce(F.col("ret_5m"), F.lit(0.0))
-    frame = _last(14)
-    gain = F.avg(F.greatest(r, F.lit(0.0))).over(frame)
-    loss = F.avg(F.greatest(-r, F.lit(0.0))).over(frame)
-    rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(1e-10)))
     out = base.withColumns(
         {
             "volatility_1h": full_stddev("ret_5m", h["n1h"]),
             "volatility_4h": full_stddev("ret_5m", h["n4h"]),
-            "rsi14": F.when(F.count(F.lit(1)).over(frame) == 14, rsi),
+            "rsi14": _rsi(),
         }
     )
-    return out.select("symbol", "ts", "open", "high", "low", "close", "volume", *FEATURE_NAMES)
+    return out.select("_chunk", "_core", "symbol", "ts", "open", "high", "low", "close", "volume", *FEATURE_NAMES)
+
+
+def build_features(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
+    """Bars plus all eleven features in model order; every bar is kept."""
+    return over_series(bars, lambda df: _feature_columns(df, bar_sec), before=lookback(bar_sec))
+
+
+def labelled_features(bars: DataFrame, bar_sec: int = 300, threshold: float = 0.005) -> DataFrame:
+    """Features plus the forward ``target`` from one chunking pass (see ``labels.forward_label``)."""
+    from barflow.operators.labels import label_column
+
+    n1h = horizons(bar_sec)["n1h"]
+
+    def build(df: DataFrame) -> DataFrame:
+        feats = _feature_columns(df, bar_sec)
+        return feats.withColumn("target", label_column(bar_sec, threshold))
+
+    return over_series(bars, build, before=lookback(bar_sec), after=n1h)
 
 
 def complete_rows(features: DataFrame, extra: list[str] | None = None) -> DataFrame:

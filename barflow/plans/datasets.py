@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from barflow import FEATURE_NAMES
 from barflow.operators.bars import BAR_COLUMNS, BARS_300_SQL, bars_from_raw
-from barflow.operators.features import FEATURES_300_SQL, build_features, complete_rows
-from barflow.operators.labels import forward_label
+from barflow.operators.features import FEATURES_300_SQL, complete_rows, labelled_features
 from barflow.operators.ranking import rank_in_groups
 from barflow.plans.common import candle_bars, greatest_candle_time
 from barflow.session import new_work_path
@@ -39,8 +38,7 @@ class LabelledRows:
         self.end_ms = greatest_candle_time(candles)
         self.start_ms = (self.end_ms or 0) - int(days_back) * MS_PER_DAY
         recent = candles.where(F.col("timestamp") >= F.lit(self.start_ms))
-        feats = build_features(bars_from_raw(recent, bar_sec), bar_sec)
-        labelled = forward_label(feats, bar_sec)
+        labelled = labelled_features(bars_from_raw(recent, bar_sec), bar_sec)
         self.rows = complete_rows(labelled, extra=["target"]).select("symbol", "ts", "close", *FEATURE_NAMES, "target")
 
 

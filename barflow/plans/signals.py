@@ -166,11 +166,11 @@ def latest_bar(features: DataFrame) -> DataFrame:
 
 
 def trailing_bars(bars: DataFrame, trailing: int) -> DataFrame:
-    """Each symbol's last ``trailing`` bars (a per-symbol frame of bounded size)."""
-    from pyspark.sql import Window
+    """Each symbol's last ``trailing`` bars, from positions of a distributed numbering."""
+    from barflow.operators.series import number_series
 
-    w = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
-    return bars.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= trailing).drop("_r")
+    numbered = number_series(bars)
+    return numbered.where(F.col("pos") >= F.col("series_rows") - F.lit(int(trailing))).drop("pos", "series_rows")
 
 
 def top_percentile_live(tables: Tables, version: str | None = None, at=None, percentile: float = 99.0,
