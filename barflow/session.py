@@ -9,10 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "barflow") -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "barflow") -> SparkSession:
+    """A session with the settings the library assumes: UTC, AQE, no UI.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
