@@ -17,13 +17,11 @@ from barflow.sources.candles import LATEST_CANDLES_SQL, latest_candles
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
 
 
-def resample_ohlcv(candles: DataFrame, bar_sec: int = 300, cluster_by_symbol: bool = False) -> DataFrame:
+def resample_ohlcv(candles: DataFrame, bar_sec: int = 300) -> DataFrame:
     """Aggregate one-row-per-key candles (epoch ms) into ``bar_sec`` bars.
 
-    With ``cluster_by_symbol`` the candles are hash-partitioned by symbol
-    first, so the bar aggregate and any per-symbol window that follows share
-    one exchange.  That is safe only after de-duplication, when a symbol
-    holds at most one row per minute of its time span.
+    The aggregate shuffles on ``(symbol, bar)``, so one busy symbol still
+    spreads over all partitions; partial aggregation runs before the shuffle.
     """
     width_ms = int(bar_sec) * 1000
     src = candles.select(
@@ -36,8 +34,6 @@ def resample_ohlcv(candles: DataFrame, bar_sec: int = 300, cluster_by_symbol: bo
         "volume",
         (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(width_ms))).alias("bar_ms"),
     )
-    if cluster_by_symbol:
-        src = src.repartition("symbol")
     return src.groupBy("symbol", "bar_ms").agg(
         F.min_by("open", "timestamp").alias("open"),
         F.max("high").alias("high"),
@@ -47,9 +43,9 @@ def resample_ohlcv(candles: DataFrame, bar_sec: int = 300, cluster_by_symbol: bo
     ).select(F.timestamp_millis("bar_ms").alias("ts"), *[c for c in BAR_COLUMNS if c != "ts"]).select(*BAR_COLUMNS)
 
 
-def bars_from_raw(raw_candles: DataFrame, bar_sec: int = 300, cluster_by_symbol: bool = True) -> DataFrame:
+def bars_from_raw(raw_candles: DataFrame, bar_sec: int = 300) -> DataFrame:
     """Bars from raw stored candles: de-duplicate (latest arrival wins), then resample."""
-    return resample_ohlcv(latest_candles(raw_candles), bar_sec, cluster_by_symbol=cluster_by_symbol)
+    return resample_ohlcv(latest_candles(raw_candles), bar_sec)
 
 
 # Reference SQL (DuckDB): 300-second bars of the latest-arrival candles.

@@ -73,7 +73,7 @@ def lagged_returns(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
             "ret_4h": lag_return(h["n4h"]),
             "ret_24h": lag_return(h["n24h"]),
         }
-    ), before=h["n24h"])
+    ), before=h["n24h"], bar_sec=bar_sec)
 
 
 def price_structure(bars: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def price_structure(bars: DataFrame) -> DataFrame:
 def volume_spike(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
     n1h = horizons(bar_sec)["n1h"]
     return over_series(bars, lambda df: df.withColumn("vol_spike", safe_div(F.col("volume"), full_mean("volume", n1h))),
-                       before=n1h)
+                       before=n1h, bar_sec=bar_sec)
 
 
 def sma_distance(bars: DataFrame) -> DataFrame:
@@ -111,13 +111,13 @@ def rolling_volatility(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
             {"volatility_1h": full_stddev("ret_5m", h["n1h"]), "volatility_4h": full_stddev("ret_5m", h["n4h"])}
         )
 
-    return over_series(bars, build, before=max(h["n1h"], h["n4h"]) + h["n5m"])
+    return over_series(bars, build, before=max(h["n1h"], h["n4h"]) + h["n5m"], bar_sec=bar_sec)
 
 
 def rsi14(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
     """RSI from simple 14-row means; a null return counts as 0, a flat series gives 0."""
     return over_series(bars, lambda df: _with_ret_5m(df, bar_sec).withColumn("rsi14", _rsi()),
-                       before=14 + horizons(bar_sec)["n5m"])
+                       before=14 + horizons(bar_sec)["n5m"], bar_sec=bar_sec)
 
 
 def _rsi():
@@ -163,7 +163,7 @@ def _feature_columns(bars: DataFrame, bar_sec: int) -> DataFrame:
 
 def build_features(bars: DataFrame, bar_sec: int = 300) -> DataFrame:
     """Bars plus all eleven features in model order; every bar is kept."""
-    return over_series(bars, lambda df: _feature_columns(df, bar_sec), before=lookback(bar_sec))
+    return over_series(bars, lambda df: _feature_columns(df, bar_sec), before=lookback(bar_sec), bar_sec=bar_sec)
 
 
 def labelled_features(bars: DataFrame, bar_sec: int = 300, threshold: float = 0.005) -> DataFrame:
@@ -176,7 +176,7 @@ def labelled_features(bars: DataFrame, bar_sec: int = 300, threshold: float = 0.
         feats = _feature_columns(df, bar_sec)
         return feats.withColumn("target", label_column(bar_sec, threshold))
 
-    return over_series(bars, build, before=lookback(bar_sec), after=n1h)
+    return over_series(bars, build, before=lookback(bar_sec), after=n1h, bar_sec=bar_sec)
 
 
 def complete_rows(features: DataFrame, extra: list[str] | None = None) -> DataFrame:

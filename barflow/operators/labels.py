@@ -30,7 +30,7 @@ def forward_label(bars: DataFrame, bar_sec: int = 300, threshold: float = 0.005)
         df = df if has_ret else df.withColumn("ret_1h", lag_return(n1h))
         return df.withColumn("target", label_column(bar_sec, threshold))
 
-    return over_series(bars, build, before=0 if has_ret else n1h, after=n1h)
+    return over_series(bars, build, before=0 if has_ret else n1h, after=n1h, bar_sec=bar_sec)
 
 
 # Reference SQL (DuckDB): forward label of 300-second bars (n1h = 12 rows).

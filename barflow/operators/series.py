@@ -4,15 +4,19 @@ A ``Window.partitionBy('symbol')`` sends all of a symbol's rows to one task,
 so a symbol holding a third of the table would be sorted and scanned by a
 single core.  Every row frame the library uses reaches a bounded number of
 rows back (``before``) or ahead (``after``), so a symbol's series can be cut
-into chunks of ``chunk_rows`` consecutive rows, each padded with copies of
-the ``before`` rows preceding it and the ``after`` rows following it.  A
-window over ``(symbol, chunk)`` then sees, for every original (core) row,
-exactly the rows its frame would see over the whole series; halo copies are
-dropped afterwards.
-
-Positions come from :func:`rank_in_groups`, whose range-partitioned sort
-splits even one huge symbol over many tasks.  The halo costs
-``(before + after) / chunk_rows`` extra rows.
+into chunks, each padded with copies of the ``before`` rows preceding it and
+the ``after`` rows following it.  A window over ``(symbol, chunk)`` then sees,
+for every original (core) row, exactly the rows its frame would see over the
+whole series; halo copies are dropped afterwards.
+
+Chunks are spans of time, ``chunk_rows * bar_sec`` seconds long: with one
+row per symbol and bar time, a chunk holds at most ``chunk_rows`` rows, and
+no global sort is needed.  A small table of row counts per chunk gives each
+chunk its first position in the series (so every row gets its ``pos``) and
+names, per chunk, the neighbouring chunks its first and last rows must be
+copied into.  Sparse series still come out exact: a halo may reach across any
+number of small chunks.  The halo costs ``(before + after) / chunk_rows``
+extra rows on dense series.
 """
 
 from __future__ import annotations
@@ -20,39 +24,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.ranking import rank_in_groups
-
 # Rows per chunk: about half a year of 5-minute bars of one symbol.
 CHUNK_ROWS = 50_000
 
 
-def number_series(rows: DataFrame) -> DataFrame:
+def _chunk_index(bar_sec: int, chunk_rows: int | None):
+    width_us = int(chunk_rows or CHUNK_ROWS) * int(bar_sec) * 1_000_000
+    return F.floor(F.unix_micros(F.col("ts")) / F.lit(width_us)).cast("bigint")
+
+
+def _chunk_table(chunks: DataFrame, before: int, after: int) -> DataFrame:
+    """Per (symbol, chunk): first position, series size and the neighbours its rows pad.
+
+    ``_next`` lists the following chunks that start less than ``before``
+    rows after this chunk's end; ``_prev`` the earlier chunks that end less
+    than ``after`` rows before its start.  A non-empty chunk holds at least
+    one row, so ``before`` (``after``) chunks always suffice.
+    """
+    counts = chunks.groupBy("symbol", "_chunk").agg(F.count(F.lit(1)).alias("_rows"))
+    order = Window.partitionBy("symbol").orderBy("_chunk")
+    t = counts.select(
+        "symbol", "_chunk", "_rows",
+        F.coalesce(F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.sum("_rows").over(Window.partitionBy("symbol")).alias("series_rows"),
+    ).withColumn("_end", F.col("_start") + F.col("_rows"))
+    bound = F.struct(F.col("_chunk").alias("c"), F.col("_start").alias("start"), F.col("_end").alias("end"))
+    empty = F.array().cast("array<struct<c:bigint,start:bigint,end:bigint>>")
+    nxt = F.collect_list(bound).over(order.rowsBetween(1, max(int(before), 1))) if before else empty
+    prv = F.collect_list(bound).over(order.rowsBetween(-max(int(after), 1), -1)) if after else empty
+    return t.select(
+        "symbol", "_chunk", "_start", "series_rows",
+        F.filter(nxt, lambda n: n["start"] < F.col("_end") + F.lit(int(before))).alias("_next"),
+        F.filter(prv, lambda n: n["end"] + F.lit(int(after)) > F.col("_start")).alias("_prev"),
+    )
+
+
+def _numbered_chunks(rows: DataFrame, before: int, after: int, bar_sec: int, chunk_rows: int | None) -> DataFrame:
+    chunks = rows.withColumn("_chunk", _chunk_index(bar_sec, chunk_rows))
+    table = _chunk_table(chunks, before, after)
+    joined = chunks.join(table, ["symbol", "_chunk"], "inner")
+    rank = F.row_number().over(Window.partitionBy("symbol", "_chunk").orderBy("ts"))
+    return joined.withColumn("pos", (F.col("_start") + rank - F.lit(1)).cast("bigint")).drop("_start")
+
+
+def number_series(rows: DataFrame, bar_sec: int = 300, chunk_rows: int | None = None) -> DataFrame:
     """Adds ``pos`` (0-based place in the symbol's time order) and ``series_rows``.
 
-    ``rows`` must hold at most one row per ``(symbol, ts)``.
+    ``rows`` must hold at most one row per ``(symbol, ts)``; ``bar_sec`` is
+    their spacing, which sizes the chunks the ranking runs in.
     """
-    ranked = rank_in_groups(rows, ["symbol"], [F.col("ts").asc()], "_rank", "series_rows")
-    return ranked.withColumn("pos", (F.col("_rank") - F.lit(1)).cast("bigint")).drop("_rank")
+    return _numbered_chunks(rows, 0, 0, bar_sec, chunk_rows).drop("_chunk", "_next", "_prev")
 
 
 def chunked(rows: DataFrame, before: int, after: int = 0, chunk_rows: int | None = None,
-            numbered: bool = False) -> DataFrame:
-    """Numbered rows with ``_chunk`` and ``_core``, plus halo copies of neighbouring rows.
+            bar_sec: int = 300) -> DataFrame:
+    """Rows with ``pos``, ``series_rows``, ``_chunk`` and ``_core``, plus halo copies.
 
-    ``numbered`` says ``rows`` already carry ``pos`` from :func:`number_series`;
-    ``chunk_rows`` defaults to the module's ``CHUNK_ROWS``.
+    A row is copied into every following chunk that starts at most
+    ``before`` rows after it, and every earlier chunk that ends at most
+    ``after`` rows before it.  ``chunk_rows`` defaults to ``CHUNK_ROWS``.
     """
-    size = max(int(chunk_rows or CHUNK_ROWS), int(before), int(after), 1)
-    df = rows if numbered else number_series(rows)
-    chunk = F.floor(F.col("pos") / F.lit(size)).cast("bigint")
-    offset = F.pmod(F.col("pos"), F.lit(size))
-    homes = F.array(
-        F.struct(chunk.alias("c"), F.lit(True).alias("core")),
-        F.when(offset >= F.lit(size - int(before)), F.struct((chunk + 1).alias("c"), F.lit(False).alias("core"))),
-        F.when((offset < F.lit(int(after))) & (chunk > 0), F.struct((chunk - 1).alias("c"), F.lit(False).alias("core"))),
-    )
+    df = _numbered_chunks(rows, before, after, bar_sec, chunk_rows)
+    pos = F.col("pos")
+    ahead = F.transform(F.filter("_next", lambda n: n["start"] <= pos + F.lit(int(before))),
+                        lambda n: F.struct(n["c"].alias("c"), F.lit(False).alias("core")))
+    behind = F.transform(F.filter("_prev", lambda n: n["end"] + F.lit(int(after)) > pos),
+                         lambda n: F.struct(n["c"].alias("c"), F.lit(False).alias("core")))
+    homes = F.concat(F.array(F.struct(F.col("_chunk").alias("c"), F.lit(True).alias("core"))), ahead, behind)
     return (
-        df.withColumn("_home", F.explode(F.array_compact(homes)))
+        df.withColumn("_home", F.explode(homes))
+        .drop("_chunk", "_next", "_prev")
         .withColumn("_chunk", F.col("_home.c"))
         .withColumn("_core", F.col("_home.core"))
         .drop("_home")
@@ -69,11 +110,13 @@ def core_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("_core")).drop("_chunk", "_core")
 
 
-def over_series(rows: DataFrame, build, before: int, after: int = 0, chunk_rows: int | None = None) -> DataFrame:
+def over_series(rows: DataFrame, build, before: int, after: int = 0, chunk_rows: int | None = None,
+                bar_sec: int = 300) -> DataFrame:
     """Applies ``build`` (which uses :func:`chunk_series` frames) to chunked rows; returns the core rows.
 
     The numbering columns are dropped again unless ``rows`` already had them.
     """
-    out = core_rows(build(chunked(rows, before, after, chunk_rows, numbered="pos" in rows.columns)))
+    source = rows.drop("pos", "series_rows")
+    out = core_rows(build(chunked(source, before, after, chunk_rows, bar_sec)))
     extra = [c for c in ("pos", "series_rows") if c not in rows.columns]
     return out.drop(*extra)

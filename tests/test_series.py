@@ -36,9 +36,15 @@ def test_chunks_hold_each_row_once_as_core(spark, bars, small_chunks):
     core = c.where("_core")
     assert core.count() == bars.count()
     assert core.select("symbol", "ts").distinct().count() == bars.count()
-    # every chunk but a symbol's first carries 3 earlier rows; every chunk but its last carries 2 later rows
-    halo = c.where(~F.col("_core")).groupBy("symbol", "_chunk").count()
-    assert halo.where(F.col("count") > 5).count() == 0
+    assert core.groupBy("symbol", "_chunk").count().where(F.col("count") > 7).count() == 0
+    # each chunk carries exactly the 3 rows before its first row and the 2 rows after its last row
+    spans = core.groupBy("symbol", "_chunk").agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"),
+                                                 F.first("series_rows").alias("n"))
+    halo = c.where(~F.col("_core")).join(spans, ["symbol", "_chunk"])
+    assert halo.where(~(((F.col("pos") >= F.col("lo") - 3) & (F.col("pos") < F.col("lo")))
+                        | ((F.col("pos") > F.col("hi")) & (F.col("pos") <= F.col("hi") + 2)))).count() == 0
+    want = spans.select(F.least(F.col("lo"), F.lit(3)) + F.least(F.col("n") - 1 - F.col("hi"), F.lit(2)))
+    assert halo.count() == want.agg(F.sum(want.columns[0])).first()[0]
 
 
 def test_features_with_small_chunks_match_sql(spark, bars, duck, small_chunks):
