@@ -33,7 +33,7 @@ def _chunk_index(bar_sec: int, chunk_rows: int | None):
     return F.floor(F.unix_micros(F.col("ts")) / F.lit(width_us)).cast("bigint")
 
 
-def _chunk_table(chunks: DataFrame, before: int, after: int) -> DataFrame:
+def _chunk_table(counts: DataFrame, before: int, after: int) -> DataFrame:
     """Per (symbol, chunk): first position, series size and the neighbours its rows pad.
 
     ``_next`` lists the following chunks that start less than ``before``
@@ -41,7 +41,6 @@ def _chunk_table(chunks: DataFrame, before: int, after: int) -> DataFrame:
     than ``after`` rows before its start.  A non-empty chunk holds at least
     one row, so ``before`` (``after``) chunks always suffice.
     """
-    counts = chunks.groupBy("symbol", "_chunk").agg(F.count(F.lit(1)).alias("_rows"))
     order = Window.partitionBy("symbol").orderBy("_chunk")
     t = counts.select(
         "symbol", "_chunk", "_rows",
@@ -60,11 +59,19 @@ def _chunk_table(chunks: DataFrame, before: int, after: int) -> DataFrame:
 
 
 def _numbered_chunks(rows: DataFrame, before: int, after: int, bar_sec: int, chunk_rows: int | None) -> DataFrame:
-    chunks = rows.withColumn("_chunk", _chunk_index(bar_sec, chunk_rows))
-    table = _chunk_table(chunks, before, after)
-    joined = chunks.join(table, ["symbol", "_chunk"], "inner")
-    rank = F.row_number().over(Window.partitionBy("symbol", "_chunk").orderBy("ts"))
-    return joined.withColumn("pos", (F.col("_start") + rank - F.lit(1)).cast("bigint")).drop("_start")
+    """Rows ranked inside their chunk; the chunk sizes read off the same ranked rows.
+
+    The counts come from the ranked rows themselves, so the plan shuffles the
+    rows once for the ranking and reuses that exchange for the chunk table
+    instead of recomputing the input.
+    """
+    chunk = Window.partitionBy("symbol", "_chunk")
+    ranked = rows.withColumn("_chunk", _chunk_index(bar_sec, chunk_rows)).withColumns(
+        {"_rank": F.row_number().over(chunk.orderBy("ts")), "_rows": F.count(F.lit(1)).over(chunk)})
+    counts = ranked.where(F.col("_rank") == 1).select("symbol", "_chunk", "_rows")
+    joined = ranked.join(_chunk_table(counts, before, after), ["symbol", "_chunk"], "inner")
+    return joined.withColumn("pos", (F.col("_start") + F.col("_rank") - F.lit(1)).cast("bigint")).drop(
+        "_start", "_rank", "_rows")
 
 
 def number_series(rows: DataFrame, bar_sec: int = 300, chunk_rows: int | None = None) -> DataFrame:
