@@ -40,6 +40,10 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.run_backtest_report(spark, data_dir)
 
 
+def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bt.trade_ledger(bt.BacktestInputs(_t(spark, data_dir)))
+
+
 def barrier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.entry_outcomes(bt.BacktestInputs(_t(spark, data_dir)))
 
