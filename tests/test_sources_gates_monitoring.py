@@ -82,7 +82,10 @@ def test_champion_challenger_margin(spark):
     import datetime as dt
 
     now = dt.datetime(2025, 6, 1)
-    body = lambda w: f'[{{"percentile": 97.0, "trades": 10, "avg_pct": 0.1, "win_rate": {w}}}]'
+
+    def body(win_rate: float) -> str:
+        return f'[{{"percentile": 97.0, "trades": 10, "avg_pct": 0.1, "win_rate": {win_rate}}}]'
+
     reports = _reports(spark, [(1, 1, "standard", now, body(0.50)), (2, 2, "standard", now, body(0.49)), (3, 3, "standard", now, body(0.47))])
     registry = spark.createDataFrame([], "model_id long, tag string, version string, created_at timestamp, bar_sec int, path string, metadata string")
     got = {r.model_id: r.accepted for r in gates.gate_champion_challenger(reports, registry, base_model_id=1).collect()}
