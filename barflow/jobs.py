@@ -49,10 +49,11 @@ def barrier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_overlapping_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    from barflow.operators.outcomes import HORIZON_BARS
     from barflow.operators.outcomes import non_overlapping_trades as chain
 
     outcomes = bt.entry_outcomes(bt.BacktestInputs(_t(spark, data_dir)))
-    return chain(outcomes).select("symbol", "seq", "entry_ts", "exit_ts", "reason", "net_pct")
+    return chain(outcomes, max_span=HORIZON_BARS).select("symbol", "seq", "entry_ts", "exit_ts", "reason", "net_pct")
 
 
 def top_percentile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
