@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.operators.frames import with_one_row
+
 
 def accuracy(scored: DataFrame, group_cols: list[str], score_col: str = "proba", label_col: str = "target",
              threshold: float = 0.5) -> DataFrame:
@@ -68,4 +70,4 @@ def classification_metrics(scored: DataFrame, group_cols: list[str], score_col:
     """Samples, accuracy and exact AUC per group."""
     acc = accuracy(scored, group_cols, score_col, label_col)
     auc = roc_auc(scored, group_cols, score_col, label_col).select(*group_cols, "auc")
-    return acc.join(auc, group_cols, "left") if group_cols else acc.crossJoin(auc)
+    return acc.join(auc, group_cols, "left") if group_cols else with_one_row(acc, auc)

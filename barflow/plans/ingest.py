@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from barflow.functions import utc_date
+from barflow.operators.frames import with_one_row
 from barflow.session import new_work_path
 from barflow.sources.candles import CANDLE_COLUMNS, latest_candles, validate_candles
 from barflow.sources.exchange import decode_klines, parsed_pages
@@ -120,9 +121,8 @@ def run_ingest_insert_ignore(spark: SparkSession, data_dir: str, output_dir: str
     write_parquet(inserted, staged)
     batch = spark.read.schema(CANDLE_SCHEMA).parquet(staged)
     write_parquet(with_date(batch), appended, mode="append", partition_by=["date"])
-    report = t.exchange_pages.agg(F.count(F.lit(1)).alias("pages_read")).crossJoin(
-        batch.agg(F.count(F.lit(1)).alias("rows_inserted"))
-    )
+    report = with_one_row(t.exchange_pages.agg(F.count(F.lit(1)).alias("pages_read")),
+                          batch.agg(F.count(F.lit(1)).alias("rows_inserted")))
     write_json_document(report, f"{out}/report")
     return batch
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.frames import with_one_row
 from barflow.sources.registry import DEFAULT_BASELINE_AUC, parsed_metadata
 
 REFERENCE_ACCURACY = 0.90
@@ -80,7 +81,7 @@ def performance_history(log: DataFrame, days: int = 30, now: Column | None = Non
     """Log rows of the last ``days`` days up to ``now`` (default: the newest log time), newest first."""
     if now is None:
         latest = log.agg(F.max("timestamp").alias("_now"))
-        df = log.crossJoin(F.broadcast(latest))
+        df = with_one_row(log, latest)
         now = F.col("_now")
     else:
         df = log

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barflow.functions import live_keep_count
 from barflow.operators.bars import BARS_300_SQL
 from barflow.operators.features import FEATURES_300_SQL
+from barflow.operators.frames import with_one_row
 from barflow.operators.ranking import rank_in_groups
 from barflow.operators.universe import feed_status, filter_universe
 from barflow.plans.common import candle_bars, greatest_candle_time, latest_version
@@ -103,7 +104,7 @@ class SignalRun:
             F.count_if(F.col("proba") >= F.lit(self.min_proba)).alias("above_threshold"),
         )
         sig = (signals if signals is not None else self.signals()).agg(F.count(F.lit(1)).alias("signals_generated"))
-        return st.crossJoin(sc).crossJoin(sig).select(
+        return with_one_row(with_one_row(st, sc), sig).select(
             F.col("total_symbols_checked").cast("bigint"),
             F.col("stale_symbols").cast("bigint"),
             "max_probability",

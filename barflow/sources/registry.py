@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.frames import with_one_row
+
+
 # Training metrics fall back to this AUC when a model carries no CV result.
 DEFAULT_BASELINE_AUC = 0.785
 
@@ -129,7 +132,7 @@ def probability_snapshots(snapshots: DataFrame) -> DataFrame:
     ).where(F.col("snapshot_ts").isNotNull() & F.col("probs").isNotNull())
     latest = parsed.agg(F.max("snapshot_ts").alias("latest_ts"))
     rows = parsed.select("snapshot_ts", F.explode("probs").alias("symbol", "proba"))
-    return rows.crossJoin(F.broadcast(latest)).select(
+    return with_one_row(rows, latest).select(
         "snapshot_ts", "symbol", "proba", (F.col("snapshot_ts") == F.col("latest_ts")).alias("is_latest")
     )
 
