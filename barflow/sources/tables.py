@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -111,6 +112,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+BAR_FILE_SCHEMA = _schema(
+    ("symbol", StringType()), ("ts", TimestampType()), ("open", DoubleType()), ("high", DoubleType()),
+    ("low", DoubleType()), ("close", DoubleType()), ("volume", DoubleType()),
+)
+
+
+def read_symbol_files(spark: SparkSession, folder: str, schema: StructType = BAR_FILE_SCHEMA) -> DataFrame:
+    """A folder of per-symbol Parquet files (``SYMBOL.parquet``) as one table.
+
+    One multi-file scan, not a loop over files.  A file without a ``symbol``
+    column (or with nulls in it) gets the symbol from its file name, minus
+    the ``.parquet`` suffix.
+    """
+    stem = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.parquet)?$", 1)
+    df = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(folder)
+    return df.withColumn("symbol", F.coalesce(F.col("symbol"), stem)).select(*schema.fieldNames())
+
+
 class Tables:
     """Lazy access to the stored tables of one data folder."""
 

@@ -111,3 +111,23 @@ def test_cv_summary_example(spark):
     registry = spark.createDataFrame([(1, None, "v", None, 300, "p", meta)], "model_id long, tag string, version string, created_at timestamp, bar_sec int, path string, metadata string")
     r = reg.cv_summary(registry).first()
     assert round(r.mean_auc, 6) == 0.784525 and round(r.std_auc, 6) == 0.034823 and r.folds == 5
+
+
+def test_symbol_files_take_the_symbol_from_the_name_when_missing(spark, tmp_path):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from barflow.sources.tables import read_symbol_files
+
+    ts = pd.to_datetime(["2025-01-01 00:00", "2025-01-01 00:05"]).astype("datetime64[us]")
+    bars = {"ts": ts, "open": [1.0, 2.0], "high": [1.5, 2.5], "low": [0.5, 1.5], "close": [1.2, 2.2], "volume": [10.0, None]}
+    # one file without a symbol column, one whose column disagrees with its name, one with a null symbol
+    pq.write_table(pa.table(bars), tmp_path / "AAAUSDT.parquet")
+    pq.write_table(pa.table({"symbol": ["BBBUSDT", "BBBUSDT"], **bars}), tmp_path / "other_name.parquet")
+    pq.write_table(pa.table({"symbol": pa.array([None, None], pa.string()), **bars}), tmp_path / "CCCUSDT.parquet")
+    got = read_symbol_files(spark, str(tmp_path))
+    assert got.columns == ["symbol", "ts", "open", "high", "low", "close", "volume"]
+    counts = {r["symbol"]: r["count"] for r in got.groupBy("symbol").count().collect()}
+    assert counts == {"AAAUSDT": 2, "BBBUSDT": 2, "CCCUSDT": 2}
+    assert got.where(F.col("volume").isNull()).count() == 3
