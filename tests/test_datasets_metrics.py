@@ -90,3 +90,26 @@ def test_auc_matches_pairwise_count_across_many_bins(spark):
     assert got == pytest.approx(want, abs=1e-12)
     # invariant under an increasing transform of the score
     assert roc_auc(df.withColumn("proba", F.col("proba") * 3 + 1), []).first().auc == pytest.approx(want, abs=1e-12)
+
+
+def test_recent_evaluation_rows_equal_whole_history_features(spark, sf001):
+    from barflow.operators import series
+    from barflow.operators.features import complete_rows, labelled_features
+    from barflow.plans.common import candle_bars
+    from barflow.plans.evaluation import RecentEvaluation, distinct_scores
+
+    t = Tables(spark, sf001)
+    for chunk_rows in (None, 7):  # also with chunks far shorter than the lookback
+        series.CHUNK_ROWS, saved = (chunk_rows or series.CHUNK_ROWS), series.CHUNK_ROWS
+        try:
+            ev = RecentEvaluation(t, days_back=30)
+            got = {tuple(r) for r in ev.rows.select("symbol", "ts", "target", "proba").collect()}
+        finally:
+            series.CHUNK_ROWS = saved
+        feats = labelled_features(candle_bars(t, 300), 300)
+        end = feats.agg(F.max("ts")).first()[0]
+        recent = feats.where(F.col("ts") >= F.lit(end) - F.expr("INTERVAL 30 DAYS"))
+        rows = complete_rows(recent, extra=["target"]).select("symbol", "ts", "target")
+        want_df = rows.join(distinct_scores(t.model_scores, ev.version).select("symbol", "ts", "proba"), ["symbol", "ts"])
+        want = {tuple(r) for r in want_df.collect()}
+        assert got == want and len(want) > 0
