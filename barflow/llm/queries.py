@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import licenses, mixing, neighbours, packing, quality
+from barflow.llm import fingerprints, licenses, mixing, neighbours, packing, quality
+from barflow.llm.near_duplicates import near_duplicate_groups
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,3 +49,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens stand in training sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), token_ranks(), 2048, with_ids=False)
+
+
+def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its half-replaced version."""
+    return fingerprints.compare_versions(read(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their 3-word shingles."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, percent=85)
