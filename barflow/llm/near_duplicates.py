@@ -7,9 +7,11 @@ table: L tables cost about the square root of L band keys.  Documents that
 share a table key are candidates; candidates are confirmed on their full sets.
 
 Equal sets are one class from the start.  Within a table key, members are
-first compared with the smallest member only.  Whatever that leaves apart is
-then compared across the components found so far, so a large group of copies
-costs links in proportion to its size, and no link between components is lost.
+first compared with one centre, the member that shares most keys with others:
+in a family of copies that is the one nearest to their origin.  What stays
+apart is then compared across the components found so far.  Pairs that cannot
+be similar are left out of that: their sizes or their distances from the common
+centre differ too much, or they share too few band keys.
 """
 
 from __future__ import annotations
@@ -73,7 +75,7 @@ def window_rows(lowest: np.ndarray, rows: int) -> np.ndarray:
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets reach the similarity.
+    """Each pair's ``distance`` (1 - shared share of the union of the full sets) and whether it is ``linked``.
 
     Pairs are grouped by ``a``, about ``MEMBERS_PER_TASK`` to a group, and
     each group gets the text of ``a`` once.
@@ -86,29 +88,33 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     centres = centres.join(texts, centres["a"] == texts["doc_id"]).select("a", "part", "text").toDF("a", "part", "text")
 
     def compare(centre: pa.Table, group: pa.Table) -> pa.Table:
-        linked = []
+        distances, linked = [], []
         if centre.num_rows and group.num_rows:
             own = next(shingle_sets(centre["text"].combine_chunks(), shingle_words))
             others = shingle_sets(group["text"].combine_chunks(), shingle_words)
-            for b, shingles in zip(group["b"].to_pylist(), others, strict=True):
+            for shingles in others:
                 shared = len(np.intersect1d(own, shingles, assume_unique=True))
-                if 100 * shared >= percent * (len(own) + len(shingles) - shared):
-                    linked.append(b)
-        a = centre["a"].to_pylist()[:1] * len(linked)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(linked, pa.int64())})
+                union = len(own) + len(shingles) - shared
+                distances.append(1 - shared / union)
+                linked.append(100 * shared >= percent * union)
+        rows = group.slice(0, len(linked))
+        return pa.table([rows["a"], rows["b"], pa.array(distances, pa.float64()), pa.array(linked, pa.bool_())],
+                        names=["a", "b", "distance", "linked"])
 
-    return centres.groupBy("a", "part").cogroup(members.groupBy("a", "part")).applyInArrow(compare, "a long, b long")
+    return centres.groupBy("a", "part").cogroup(members.groupBy("a", "part")).applyInArrow(
+        compare, "a long, b long, distance double, linked boolean")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 6,
-                          rows: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 7,
+                          rows: int = 3, common_bands: int = 4) -> DataFrame:
     """The group of near-duplicates of every document.
 
     Two documents are linked if their shingle sets share at least ``percent``
     of their union.  Returns per row ``doc_id, n_shingles, component_id,
     kept``: the smallest id that links lead to, and whether it is the row's
     own.  Texts without words (also null ones) have no shingles and are linked
-    with nothing.  Equal texts are linked however many there are; rows that
+    with nothing.  With the default bands, a pair exactly at a similarity of
+    0.85 is found with a chance of 99.5 percent, and more similar ones sooner.  Equal texts are linked however many there are; rows that
     share an id are one document to their links, and a row without an id has
     no component and is kept.
     """
@@ -120,21 +126,36 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     left = classed.where("doc_id = class_id").select("doc_id", F.posexplode("left").alias("i", "l"), "right")
     keys = left.select("doc_id", "i", "l", F.posexplode("right").alias("j", "r"))
     keys = keys.select(F.xxhash64("i", "l", "j", "r").alias("key"), "doc_id")
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("_last")).where("centre < _last")
-    shared = stored(keys.join(shared.drop("_last"), "key"), "shared-keys")
-
-    tried = stored(shared.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = stored(confirm(tried, docs, shingle_words, percent), "links")
+    crowds = keys.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+    shared = stored(keys.join(crowds, "key"), "shared-keys")
+    fame = shared.groupBy("doc_id").agg(F.sum("crowd").alias("fame"))
+    centres = shared.join(fame, "doc_id").groupBy("key").agg(
+        F.max_by("doc_id", F.struct("fame", -F.col("doc_id"))).alias("centre"))
+    shared = stored(shared.drop("crowd").join(centres, "key"), "shared-keys")
+
+    tried = shared.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+    tried = stored(confirm(stored(tried, "pairs"), docs, shingle_words, percent), "links")
+    links = tried.where("linked").select("a", "b")
     labels = connected_components(links)
 
     named = shared.join(labels, shared["doc_id"] == labels["node"], "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "key", "doc_id", "centre", F.coalesce("component", "doc_id").alias("component"))
     divided = named.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    apart = stored(named.join(divided.select("key"), "key"), "divided-keys")
-    other = apart.select("key", F.col("doc_id").alias("b"), F.col("component").alias("_other"))
-    across = apart.join(other, "key").where("doc_id < b and component <> _other").select(F.col("doc_id").alias("a"), "b").distinct()
-    more = confirm(stored(across.join(tried, ["a", "b"], "left_anti"), "pairs"), docs, shingle_words, percent)
-    labels = connected_components(links.unionByName(stored(more, "links")))
+    placed = named.join(divided.select("key"), "key").join(
+        tried.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), "distance"), ["centre", "doc_id"], "left")
+    bands_of = classed.where("doc_id = class_id").select("doc_id", "n_shingles", F.concat("left", "right").alias("bands"))
+    apart = stored(placed.na.fill(0.0, ["distance"]).join(bands_of, "doc_id").drop("centre"), "divided-keys")
+    other = apart.toDF(*[c if c == "key" else f"{c}_2" for c in apart.columns])
+    size, size_2 = F.col("n_shingles"), F.col("n_shingles_2")
+    possible = (
+        (F.col("doc_id") < F.col("doc_id_2")) & (F.col("component") != F.col("component_2"))
+        & (100 * F.least(size, size_2) >= percent * F.greatest(size, size_2))
+        & (F.abs(F.col("distance") - F.col("distance_2")) <= 1.000001 - percent / 100)
+        & (F.size(F.array_intersect("bands", "bands_2")) >= common_bands))
+    across = apart.join(other, (apart["key"] == other["key"]) & possible).select(
+        F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
+    more = stored(confirm(stored(across, "pairs"), docs, shingle_words, percent), "links")
+    labels = connected_components(links.unionByName(more.where("linked").select("a", "b")))
 
     component = F.coalesce("component", "class_id", "doc_id")
     return classed.join(labels, classed["class_id"] == labels["node"], "left").select(
