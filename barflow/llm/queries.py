@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm import fingerprints, licenses, mixing, neighbours, packing, quality
 from barflow.llm.near_duplicates import near_duplicate_groups
+from barflow.llm.repeats import byte_tokens, without_repeats, word_tokens
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,3 +60,17 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their 3-word shingles."""
     return near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 20-word passages that occur earlier."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    left = without_repeats(docs, word_tokens, 20, 8, same_document=True, separator=b" ")
+    return left.select("doc_id", F.col("n_tokens").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 50-byte strings that documents with smaller ids hold."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    left = without_repeats(docs, byte_tokens, 50, 20, same_document=False, separator=b"")
+    return left.select("doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
