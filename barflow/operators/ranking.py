@@ -64,7 +64,7 @@ def rank_in_groups(
     on = _null_safe_on(t, o, ["_part", *group_cols])
     out = t.join(o, on, "inner").select(
         "t.*",
-        (F.col("o._before") + (F.col("t._rid") - F.col("o._first")) + F.lit(1)).cast("int").alias(rank_col),
+        (F.col("o._before") + (F.col("t._rid") - F.col("o._first")) + F.lit(1)).cast("long").alias(rank_col),
         F.col("o._size").alias("_size"),
     )
     cols = [c for c in df.columns] + [rank_col]

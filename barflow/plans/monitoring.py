@@ -30,7 +30,9 @@ def baseline_aucs(registry: DataFrame) -> DataFrame:
 
 def with_drift(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Log rows with ``baseline_auc`` (0.785 without a CV result), the two drifts and their maximum."""
-    base = baseline_aucs(registry).select("model_version", "cv_mean_auc")
+    # one version may be registered under several tags: its newest entry counts
+    newest = registry.groupBy("version").agg(F.max("model_id").alias("model_id"))
+    base = baseline_aucs(registry.join(newest, ["version", "model_id"], "left_semi")).select("model_version", "cv_mean_auc")
     df = log.join(base, "model_version", "left").withColumn(
         "baseline_auc", F.coalesce(F.col("cv_mean_auc"), F.lit(DEFAULT_BASELINE_AUC))
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.sources.registry import parsed_metadata, resolved_tag
+from barflow.sources.sinks import add_rows, stored_or
 
 UNTAGGED = "untagged"
 
@@ -72,6 +73,16 @@ def version_stamp(when: dt.datetime) -> str:
     return when.astimezone(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
+def register(spark: SparkSession, path: str, source: DataFrame, tag: str | None, version: str, created_at: dt.datetime,
+             bar_sec: int, model_path: str, metadata_json: str) -> None:
+    """Adds a model to the registry at ``path``, which starts as a copy of ``source`` and keeps every later model."""
+    registry = stored_or(spark, path, source)
+    grown = append_model(registry, tag, version, created_at, bar_sec, model_path, metadata_json)
+    new = grown.where((F.col("version") == F.lit(version)) & F.col("tag").eqNullSafe(F.lit(tag).cast("string")))
+    rows = spark.createDataFrame(new.collect(), registry.schema)  # one row
+    add_rows(spark, path, source, rows)
+
+
 def append_model(registry: DataFrame, tag: str | None, version: str, created_at: dt.datetime, bar_sec: int,
                  path: str, metadata_json: str) -> DataFrame:
     """The registry with one new row; ``model_id`` is the greatest existing id plus one.

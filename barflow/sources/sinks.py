@@ -31,3 +31,21 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def stored_or(spark: SparkSession, path: str, source: DataFrame) -> DataFrame:
+    """The table that earlier runs left at ``path``, or ``source`` before the first one."""
+    return spark.read.schema(source.schema).parquet(path) if path_exists(spark, path) else source
+
+
+def add_rows(spark: SparkSession, path: str, source: DataFrame, rows: DataFrame) -> None:
+    """Adds ``rows`` to the table at ``path``; the first run starts it with the rows of ``source``."""
+    if path_exists(spark, path):
+        write_parquet(rows, path, mode="append")
+    else:
+        write_parquet(source.unionByName(rows), path)

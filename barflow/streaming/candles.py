@@ -112,22 +112,32 @@ def stream_signals(spark: SparkSession, source: DataFrame, tables: Tables, store
          .trigger(availableNow=True).start())
 
 
+def stored_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored 1-minute candles as a stream, whether the table is one file or a folder of part files."""
+    table = f"{data_dir}/candles_1m.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return candle_stream(spark, table)
+    return candle_stream(spark, data_dir, "candles_1m.parquet")
+
+
 def run_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Streams the stored 1-minute candle files into a fresh keyed store; returns the store."""
     out = output_dir or new_work_path(spark, "stream-ingest")
-    stream_ingest(spark, candle_stream(spark, data_dir, "candles_1m.parquet"), f"{out}/store", f"{out}/checkpoint")
+    stream_ingest(spark, stored_candles(spark, data_dir), f"{out}/store", f"{out}/checkpoint")
     return read_store(spark, f"{out}/store").select(*CANDLE_COLUMNS)
 
 
 def run_stream_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_work_path(spark, "stream-bars")
-    stream_bars(spark, candle_stream(spark, data_dir, "candles_1m.parquet"), f"{out}/store", f"{out}/bars", f"{out}/checkpoint")
+    stream_bars(spark, stored_candles(spark, data_dir), f"{out}/store", f"{out}/bars", f"{out}/checkpoint")
     return read_bars(spark, f"{out}/bars")
 
 
 def run_stream_signals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_work_path(spark, "stream-signals")
-    stream_signals(spark, candle_stream(spark, data_dir, "candles_1m.parquet"), Tables(spark, data_dir),
+    stream_signals(spark, stored_candles(spark, data_dir), Tables(spark, data_dir),
                    f"{out}/store", f"{out}/bars", f"{out}/signals", f"{out}/checkpoint")
     path = f"{out}/signals"
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
