@@ -17,11 +17,10 @@ RECORDS_PER_ARCHIVE = 1_000
 
 
 def warc_records(pages: DataFrame, records_per_archive: int = RECORDS_PER_ARCHIVE) -> DataFrame:
-    """Pages as WARC response records, placed one after the other in archive files.
+    """Pages as WARC response records: ``archive, page_id, record``.
 
-    Returns ``archive, ordinal, offset, length, record``.  An archive holds
-    the pages of one range of ids, in id order.  Null addresses and pages count
-    as empty; pages without an id are spread over archives of their own.
+    An archive holds the pages of one range of ids.  Null addresses and pages
+    count as empty; pages without an id are spread over archives of their own.
     """
     nowhere = -1 - F.pmod(F.xxhash64("url", "html"), F.lit(records_per_archive))
     archive = F.coalesce(F.floor(F.col("page_id") / records_per_archive), nowhere).cast("long")
@@ -30,25 +29,32 @@ def warc_records(pages: DataFrame, records_per_archive: int = RECORDS_PER_ARCHIV
         F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Length: "),
         F.length(body).cast("string"), F.lit("\r\n\r\n"))
-    record = F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
-    rows = pages.select(archive.alias("archive"), "page_id", record.alias("record"))
-    order = Window.partitionBy("archive").orderBy("page_id", "record")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    length = F.length("record").cast("long")
-    return rows.select(
-        "archive", (F.row_number().over(order) - 1).cast("long").alias("ordinal"),
-        F.coalesce(F.sum(length).over(earlier), F.lit(0)).alias("offset"), length.alias("length"), "record")
+    return pages.select(archive.alias("archive"), "page_id", F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary")).alias("record"))
 
 
-def hash_tree(records: DataFrame, depth: int, fanout: int) -> list[DataFrame]:
+def catalogue(records: DataFrame) -> DataFrame:
+    """Each record's place in its archive file and its hash: ``archive, ordinal, offset, length, digest``.
+
+    Records follow each other in page order.  Only hashes and lengths are
+    sorted, never the records themselves.
+    """
+    hashed = records.select(
+        "archive", "page_id", F.length("record").cast("long").alias("length"), F.sha2("record", 256).alias("digest"))
+    order = Window.partitionBy("archive").orderBy("page_id", "digest")
+    before = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return hashed.select("archive", (F.row_number().over(order) - 1).cast("long").alias("ordinal"),
+                         F.coalesce(before, F.lit(0)).alias("offset"), "length", "digest")
+
+
+def hash_tree(entries: DataFrame, depth: int, fanout: int) -> list[DataFrame]:
     """Tree levels from the records up: ``archive, node, first_byte, end_byte, digest``."""
-    span = F.concat_ws(":", "offset", "length", F.sha2("record", 256))
-    level = records.select(
+    span = F.concat_ws(":", "offset", "length", "digest")
+    level = entries.select(
         "archive", F.col("ordinal").alias("node"), F.col("offset").alias("first_byte"),
         (F.col("offset") + F.col("length")).alias("end_byte"), F.sha2(span, 256).alias("digest"))
-    path = new_work_path(records.sparkSession, "fixity-leaves")
+    path = new_work_path(entries.sparkSession, "fixity-leaves")
     level.write.parquet(path)
-    levels = [records.sparkSession.read.schema(level.schema).parquet(path)]
+    levels = [entries.sparkSession.read.schema(level.schema).parquet(path)]
     for _ in range(depth):
         children = F.array_sort(F.collect_list(F.struct("node", "first_byte", "end_byte", "digest")))
         joined = F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["first_byte"], c["end_byte"], c["digest"])), "\n")
@@ -60,8 +66,7 @@ def hash_tree(records: DataFrame, depth: int, fanout: int) -> list[DataFrame]:
 def audit_replicas(primary: DataFrame, replica: DataFrame, fanout: int = 32) -> DataFrame:
     """The records in which ``replica`` differs from ``primary``, with their byte ranges.
 
-    Both have ``archive, ordinal, offset, length, record``; (archive, ordinal)
-    is unique and not null.  Returns ``archive, ordinal, state, first_byte,
+    Both are catalogues; (archive, ordinal) is unique and not null.  Returns ``archive, ordinal, state, first_byte,
     end_byte, replica_first_byte, replica_end_byte``; ``state`` is
     ``missing`` (from the replica), ``added`` (to it), ``moved`` (same length,
     other place) or ``damaged``.  Equal replicas, also empty ones, give no rows.

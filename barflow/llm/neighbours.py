@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERIES_AT_ONCE = 512
+QUERIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -145,7 +145,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, rows_per_shard: int = 5_000,
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, rows_per_shard: int = 20_000,
                        queries_per_block: int = 20_000, **table_options) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, among those in the visited buckets.
 
