@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
 
 def quality_weight(text: Column, size: Column) -> Column:
     """1 for texts whose words have the length of prose, 0.25 for others (symbol runs, joined-up junk)."""
-    mean = F.length(text) / size
+    mean = F.try_divide(F.length(text), size)
     return F.when(mean.between(3.0, 12.0), 1.0).otherwise(0.25)
 
 
@@ -80,8 +80,8 @@ def mix_sources(docs: DataFrame, size: Column, weight: Column, weights: tuple[fl
 
     sources = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     plan = source_targets(sources, weights, max_epochs)
-    ratio = F.col("target") / F.col("source_size")
-    plan = plan.withColumn("_epochs", F.when(F.col("source_size") > 0, F.floor(ratio)).otherwise(0).cast("long"))
+    ratio = F.try_divide(F.col("target"), F.col("source_size"))
+    plan = plan.withColumn("_epochs", F.coalesce(F.floor(ratio), F.lit(0)).cast("long"))
     plan = plan.withColumn("_budget", F.round(F.col("target") - F.col("_epochs") * F.col("source_size")).cast("long"))
     plan = plan.withColumn("_slots", F.ceil(F.col("_docs") / DOCS_PER_SLOT)).withColumnRenamed("source", "_source")
     rows = keyed.join(plan, keyed["source"].eqNullSafe(plan["_source"])).drop("_source")
@@ -116,7 +116,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
     size = word_count(F.col("text"))
     mix = mix_sources(docs, size, quality_weight(F.col("text"), size), weights, max_epochs)
     mix = mix.where(F.col("taken") > 0).select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
+    copies = F.sequence(F.lit(1), F.ceil(F.try_divide(F.col("_taken"), F.col("_size"))).cast("int"))
     rows = docs.join(mix, "doc_id").withColumn("_copy", F.explode(copies))
     left = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), left), " ")

@@ -9,7 +9,8 @@ are merged and ranked by their exact product on the original vectors.
 
 Hashing works on distances, so every vector gets one more component that
 brings it to the largest norm (0 for queries); the nearest vectors are then
-those with the largest inner product.
+those with the largest inner product.  Queries are brought to norm 1, which
+does not change their order.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ QUERIES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Tables:
-    """Random hash tables for vectors of ``dimension`` components and norms up to ``largest_norm``."""
+    """Random hash tables for vectors of ``dimension`` components and norms up to ``largest_norm``.
+
+    ``slot_width`` is in standard deviations of a unit vector's projection.
+    """
 
     dimension: int
     largest_norm: float
     tables: int = 4
     directions: int = 8
-    slot_width: float = 0.25
+    slot_width: float = 2.0
     probes: int = 400
     seed: int = 7
 
@@ -44,10 +48,10 @@ class Tables:
         axes = random.normal(size=(self.tables, self.dimension + 1, self.directions))
         axes /= np.linalg.norm(axes, axis=1, keepdims=True)
         shifts = random.uniform(size=(self.tables, 1, self.directions))
-        scaled = vectors / self.largest_norm
+        scaled = vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) if is_query else self.largest_norm)
         norms = np.minimum(1.0, (scaled**2).sum(1, keepdims=True))
         last = np.zeros_like(norms) if is_query else np.sqrt(1.0 - norms)
-        return np.hstack([scaled, last]) @ axes / self.slot_width + shifts
+        return np.hstack([scaled, last]) @ axes * np.sqrt(self.dimension) / self.slot_width + shifts
 
     def codes(self, slots: np.ndarray) -> np.ndarray:
         """One 64-bit code per bucket."""

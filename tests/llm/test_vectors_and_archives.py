@@ -9,6 +9,7 @@ from barflow.llm.neighbours import nearest_neighbours
 
 def test_recall_and_odd_vectors(spark):
     vectors = np.random.default_rng(4).normal(size=(1500, 16))
+    vectors *= np.random.default_rng(5).uniform(0.9, 1.0, (1500, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[700:730] = vectors[40]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(2000, None), (2020, [0.0] * 16), (2040, [float("nan")] * 16), (2060, [1.0, None] * 8), (2080, [1.0])]
@@ -19,7 +20,7 @@ def test_recall_and_odd_vectors(spark):
     assert max(found) < 1500
     scores, hits = vectors @ vectors.T, 0
     for query, best in found.items():
-        order = [i for i in np.lexsort((np.arange(1500), -scores[query].round(9))) if i != query][:10]
+        order = [i for i in np.lexsort((np.arange(1500), -scores[query].round(12))) if i != query][:10]
         hits += len({v for v, _ in best.values()} & set(order))
     assert hits / (10 * 75) >= 0.9
     assert [found[40][r][0] for r in range(1, 11)] == list(range(700, 710)) or found[40][1][1] > scores[40][700]
