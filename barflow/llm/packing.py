@@ -75,8 +75,8 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(ranks_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 200):
+                batch = whole.slice(at, 200)
                 rows = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                     ids = memoryview((words.encode(text.as_py()) if text.is_valid else b"") + end)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from barflow.llm.words import BASE, hash_words, mix, text_blocks
 
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+#: Bytes of text whose repeats are settled together before anything is sent.
+MARKING_BYTES = 1 << 21
 OFFSET_BITS = np.uint64(63)
 ROWS_SCHEMA = "marker long, doc_id long, start long, windows long, hashes array<int>"
 
@@ -135,7 +137,7 @@ def repeated_windows(docs: DataFrame, tokenize: Callable, width: int, marker: in
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), MARKING_BYTES):
                 own = ids[block[0] : block[0] + len(block[2]) - 1]
                 yield _marked_rows(block, own, tokenize, width, marker, same_document)
 

@@ -23,7 +23,7 @@ class WordEncoder(dict):
     At most ``max_words`` words are kept; later words are encoded each time.
     """
 
-    def __init__(self, ranks_file: str, max_words: int = 400_000):
+    def __init__(self, ranks_file: str, max_words: int = 150_000):
         import tiktoken
 
         with open(ranks_file, "rb") as lines:

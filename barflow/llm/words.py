@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 BASE = 0x9E3779B97F4A7C15
