@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from barflow.llm.tokens import encoder
 from barflow.session import new_work_path
 
-PIECES_PER_TASK = 500_000
+#: With their ids, about 100 MB; the few sequences left open at the end of a task are all that is wasted.
+PIECES_PER_TASK = 25_000
 
 
 class OpenSequences:
