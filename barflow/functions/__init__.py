@@ -10,6 +10,7 @@ from barflow.functions.scalars import (  # re-exported helpers
     live_keep_count,
     daily_keep_count,
     horizon_rows,
+    whole_json,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "live_keep_count",
     "daily_keep_count",
     "horizon_rows",
+    "whole_json",
 ]

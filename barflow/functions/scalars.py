@@ -59,3 +59,16 @@ def daily_keep_count(n: Column, percentile: float) -> Column:
     """
     share = (100.0 - float(percentile)) / 100.0
     return F.floor(n.cast("double") * F.lit(share) + F.lit(0.999)).cast("bigint")
+
+
+def whole_json(body: Column, schema: str) -> Column:
+    """``body`` parsed under ``schema``, or null unless all of it is one JSON value of that kind.
+
+    ``from_json`` alone stops at the end of the first value and ignores what
+    follows.  Here the text becomes one field of a larger object, so anything
+    after the value breaks that object or hides its last field.
+    """
+    wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"complete":true}'))
+    # With a mode given, both fields come from one parse instead of one each.
+    parsed = F.from_json(wrapped, f"struct<value:{schema}, complete:boolean>", {"mode": "PERMISSIVE"})
+    return F.when(parsed["complete"], parsed["value"])

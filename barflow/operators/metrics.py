@@ -41,7 +41,10 @@ def roc_auc(scored: DataFrame, group_cols: list[str], score_col: str = "proba",
     )
     cuts = [i / bins for i in range(1, bins)]
     bounds = per_score.groupBy(*group_cols).agg(F.percentile_approx(score_col, cuts, 10_000).alias("bounds"))
-    binned = per_score.join(bounds, group_cols, "inner").select(
+    # Each group's bounds go to every slice of its scores, so that one large group is joined in many tasks.
+    slices = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
+    binned = per_score.withColumn("_slice", F.pmod(F.xxhash64(score_col), F.lit(bins)).cast("int")).join(
+        bounds.withColumn("_slice", slices), [*group_cols, "_slice"], "inner").select(
         *group_cols, score_col, "pos", "neg",
         F.size(F.filter("bounds", lambda b: b < F.col(score_col))).alias("bin"),
     )

@@ -1,7 +1,6 @@
 """Decoders for stored exchange responses: kline pages and candle-API payloads.
 
-Both arrive as JSON text in a column.  ``from_json`` with a declared schema
-parses them JVM-side in parallel; a body that fails to parse completely
+Both arrive as JSON text in a column, parsed JVM-side under a declared schema; a body that fails to parse completely
 yields null, and such pages are routed to a quarantine table with a reason
 instead of being half-read.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions import mixed_epoch_to_ts
+from barflow.functions import mixed_epoch_to_ts, whole_json
 
 KLINE_PAGE_SCHEMA = "array<array<string>>"
 
@@ -28,7 +27,8 @@ def _as_long(text: Column) -> Column:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``rows`` (the parsed array, or null) and a ``problem`` (null when usable)."""
-    rows = F.from_json(F.col("body"), KLINE_PAGE_SCHEMA)
+    parsed = whole_json(F.col("body"), KLINE_PAGE_SCHEMA)
+    rows = F.when(F.forall(parsed, lambda k: k.isNotNull()), parsed)
     problem = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("null_body"))
@@ -73,9 +73,7 @@ def quarantined_pages(pages: DataFrame) -> DataFrame:
 
 
 def _payload_objects(payloads: DataFrame) -> DataFrame:
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
-    parsed = F.when(is_object, F.from_json(F.col("body"), PAYLOAD_SCHEMA))
-    return payloads.withColumn("p", parsed).where(F.col("p").isNotNull() & F.col("p.candles").isNotNull())
+    return payloads.withColumn("p", whole_json(F.col("body"), PAYLOAD_SCHEMA)).where(F.col("p").isNotNull() & F.col("p.candles").isNotNull())
 
 
 def decode_candle_payloads(payloads: DataFrame) -> DataFrame:

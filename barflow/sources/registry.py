@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions import whole_json
 from barflow.operators.frames import with_one_row
 
 
@@ -37,8 +38,7 @@ FEE_REPORT_SCHEMA = (
 
 def parsed_metadata(registry: DataFrame) -> DataFrame:
     """Registry rows with ``m``, the parsed metadata (null when it is not a JSON object)."""
-    is_object = F.json_object_keys(F.col("metadata")).isNotNull()
-    return registry.withColumn("m", F.when(is_object, F.from_json("metadata", METADATA_SCHEMA)))
+    return registry.withColumn("m", whole_json(F.col("metadata"), METADATA_SCHEMA))
 
 
 def resolved_tag():
@@ -73,9 +73,8 @@ def scan_backtest_reports(reports: DataFrame) -> DataFrame:
     gives one row with ``avg_pct`` from ``raw_avg_return``; a null, empty or
     unparsable body gives one all-zero row.  Every report keeps position 0.
     """
-    body = F.ltrim(F.col("body"))
-    arr = F.when(F.startswith(body, F.lit("[")), F.from_json("body", REPORT_ROWS_SCHEMA))
-    obj = F.when(F.json_object_keys(F.col("body")).isNotNull(), F.from_json("body", FEE_REPORT_SCHEMA))
+    arr = whole_json(F.col("body"), REPORT_ROWS_SCHEMA)
+    obj = whole_json(F.col("body"), FEE_REPORT_SCHEMA)
     fee_row = F.array(
         F.struct(
             F.lit(None).cast("double").alias("percentile"),
@@ -128,7 +127,7 @@ def probability_snapshots(snapshots: DataFrame) -> DataFrame:
         parts[3].cast("int"), parts[4].cast("int"), parts[5].cast("decimal(16,6)"), F.lit("UTC"),
     )
     parsed = snapshots.select(
-        F.when(valid_name, ts).alias("snapshot_ts"), F.from_json("body", "map<string,double>").alias("probs")
+        F.when(valid_name, ts).alias("snapshot_ts"), whole_json(F.col("body"), "map<string,double>").alias("probs")
     ).where(F.col("snapshot_ts").isNotNull() & F.col("probs").isNotNull())
     latest = parsed.agg(F.max("snapshot_ts").alias("latest_ts"))
     rows = parsed.select("snapshot_ts", F.explode("probs").alias("symbol", "proba"))

@@ -131,3 +131,22 @@ def test_symbol_files_take_the_symbol_from_the_name_when_missing(spark, tmp_path
     counts = {r["symbol"]: r["count"] for r in got.groupBy("symbol").count().collect()}
     assert counts == {"AAAUSDT": 2, "BBBUSDT": 2, "CCCUSDT": 2}
     assert got.where(F.col("volume").isNull()).count() == 3
+
+
+def test_text_after_a_document_makes_it_unparsable(spark):
+    # Bodies made up for the test: only the first of each list is one whole JSON document.
+    page = '[[1735689600000, "1", "2", "0.5", "1.5", "10"]]'
+    bodies = [f" {page}\n", f"{page} text", f"{page}{page}", f"{page}]", f"{page}}}", page[:-1], "[null]", "{}", "", None]
+    pages = spark.createDataFrame([(i, "AUSDT", "spot", "1m", 200, b, None) for i, b in enumerate(bodies)],
+                                  "page_id long, symbol string, market string, interval string, http_status int, body string, fetched_at timestamp")
+    assert [(r["page_id"], r["close"]) for r in ex.decode_klines(pages).collect()] == [(0, 1.5)]
+    assert {r["page_id"] for r in ex.quarantined_pages(pages).collect()} == set(range(1, len(bodies)))
+
+    payload = '{"count": 1, "candles": [{"ts": 1, "open": 1, "high": 1, "low": 1, "close": 1, "vol": 1}]}'
+    payloads = spark.createDataFrame([(i, "AUSDT", b) for i, b in enumerate([payload, f"{payload} x", payload * 2, f"[{payload}]"])],
+                                     "payload_id long, symbol string, body string")
+    assert [r["payload_id"] for r in ex.decode_candle_payloads(payloads).collect()] == [0]
+
+    names = [f"probs_2025010{i}T000000Z.json" for i in (1, 2, 3)]
+    snapshots = spark.createDataFrame(list(zip(names, ['{"A": 0.5}', '{"A": 0.5} x', '{"A": 0.5}{}'], strict=True)), "file_name string, body string")
+    assert [(r["symbol"], r["is_latest"]) for r in rg.probability_snapshots(snapshots).collect()] == [("A", True)]
