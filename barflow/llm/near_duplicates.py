@@ -10,8 +10,10 @@ Equal sets are one class from the start.  Within a table key, members are
 first compared with one centre, the member that shares most keys with others:
 in a family of copies that is the one nearest to their origin.  What stays
 apart is then compared across the components found so far.  Pairs that cannot
-be similar are left out of that: their sizes or their distances from the common
-centre differ too much, or they share too few band keys.
+be similar are left out of that, without losing a link: their sizes or their
+distances from the common centre differ too much, or their parity bits do.  A
+shingle flips one of a document's parity bits, so two documents differ in at
+least as many shingles as bits.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from barflow.llm.components import connected_components, stored
 from barflow.llm.words import hash_words, mix, text_blocks, window_hashes
 
 MEMBERS_PER_TASK = 500
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -42,15 +45,17 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int, bands: int, rows: int, seed: int = 11) -> DataFrame:
-    """``doc_id, n_shingles, set_key`` and the two collections of band keys ``left`` and ``right``."""
+    """``doc_id, n_shingles, set_key``, the ``parity`` bits and the two collections of band keys ``left`` and ``right``."""
     factors = np.random.default_rng(seed).integers(1, 2**63, (2 * bands * rows, 1), np.uint64) | np.uint64(1)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, sides = [], [], ([], [])
+            sizes, keys, parities, sides = [], [], [], ([], [])
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
                 keys.append(int(_signed(np.add.reduce(mix(shingles), keepdims=True))[0]))
+                flips = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+                parities.append(np.packbits((flips & 1).astype(bool)).view(np.int64))
                 lowest = np.full(len(factors), ~np.uint64(0))
                 for at in range(0, len(shingles), 4096):
                     lowest = np.minimum(lowest, (shingles[at : at + 4096] * factors).min(1))
@@ -59,11 +64,12 @@ def sketch_documents(docs: DataFrame, shingle_words: int, bands: int, rows: int,
                     side.append(own if len(shingles) else own[:0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(parities, pa.list_(pa.int64())),
                  *[pa.array(side, pa.list_(pa.int64())) for side in sides]],
-                names=["doc_id", "n_shingles", "set_key", "left", "right"])
+                names=["doc_id", "n_shingles", "set_key", "parity", "left", "right"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, set_key long, left array<long>, right array<long>")
+        sketched, "doc_id long, n_shingles long, set_key long, parity array<long>, left array<long>, right array<long>")
 
 
 def window_rows(lowest: np.ndarray, rows: int) -> np.ndarray:
@@ -106,7 +112,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 7,
-                          rows: int = 3, common_bands: int = 4) -> DataFrame:
+                          rows: int = 3) -> DataFrame:
     """The group of near-duplicates of every document.
 
     Two documents are linked if their shingle sets share at least ``percent``
@@ -143,15 +149,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     divided = named.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
     placed = named.join(divided.select("key"), "key").join(
         tried.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), "distance"), ["centre", "doc_id"], "left")
-    bands_of = classed.where("doc_id = class_id").select("doc_id", "n_shingles", F.concat("left", "right").alias("bands"))
-    apart = stored(placed.na.fill(0.0, ["distance"]).join(bands_of, "doc_id").drop("centre"), "divided-keys")
+    parities = classed.where("doc_id = class_id").select("doc_id", "n_shingles", "parity")
+    apart = stored(placed.na.fill(0.0, ["distance"]).join(parities, "doc_id").drop("centre"), "divided-keys")
     other = apart.toDF(*[c if c == "key" else f"{c}_2" for c in apart.columns])
     size, size_2 = F.col("n_shingles"), F.col("n_shingles_2")
+    differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_2")[i])) for i in range(PARITY_BITS // 64))
     possible = (
         (F.col("doc_id") < F.col("doc_id_2")) & (F.col("component") != F.col("component_2"))
         & (100 * F.least(size, size_2) >= percent * F.greatest(size, size_2))
         & (F.abs(F.col("distance") - F.col("distance_2")) <= 1.000001 - percent / 100)
-        & (F.size(F.array_intersect("bands", "bands_2")) >= common_bands))
+        & ((100 + percent) * differing <= (100 - percent) * (size + size_2)))
     across = apart.join(other, (apart["key"] == other["key"]) & possible).select(
         F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
     more = stored(confirm(stored(across, "pairs"), docs, shingle_words, percent), "links")
