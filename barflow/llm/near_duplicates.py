@@ -84,13 +84,15 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     """Each pair's ``distance`` (1 - shared share of the union of the full sets) and whether it is ``linked``.
 
     Pairs are grouped by ``a``, about ``MEMBERS_PER_TASK`` to a group, and
-    each group gets the text of ``a`` once.
+    each group gets the text of ``a`` once.  The groups are stored first: with
+    their size known, few of them are sent to the texts and not the other way.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_TASK).alias("_parts"))
-    dealt = pairs.join(sizes, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("_parts")))
+    dealt = pairs.join(sizes, "a").select("a", F.pmod(F.xxhash64("b"), F.col("_parts")).alias("part"), "b")
+    dealt = stored(dealt, "dealt-pairs")
     members = dealt.join(texts, dealt["b"] == texts["doc_id"]).select("a", "part", "b", "text")
-    centres = sizes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    centres = dealt.select("a", "part").distinct()
     centres = centres.join(texts, centres["a"] == texts["doc_id"]).select("a", "part", "text").toDF("a", "part", "text")
 
     def compare(centre: pa.Table, group: pa.Table) -> pa.Table:
@@ -129,9 +131,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = linkable.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("class_id"))
     classed = stored(known.join(classes, ["n_shingles", "set_key"], "left"), "shingle-classes")
 
-    left = classed.where("doc_id = class_id").select("doc_id", F.posexplode("left").alias("i", "l"), "right")
-    keys = left.select("doc_id", "i", "l", F.posexplode("right").alias("j", "r"))
-    keys = keys.select(F.xxhash64("i", "l", "j", "r").alias("key"), "doc_id")
+    # A table key can only be shared if both its band keys are, so the others are never combined.
+    single = classed.where("doc_id = class_id").select("doc_id", F.posexplode(F.concat("left", "right")).alias("i", "band"))
+    common = single.groupBy("i", "band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    single = stored(single.join(common, ["i", "band"], "left_semi").distinct(), "shared-bands")
+    right = single.where(F.col("i") >= bands).select("doc_id", F.col("i").alias("j"), F.col("band").alias("r"))
+    keys = single.where(F.col("i") < bands).join(right, "doc_id")
+    keys = keys.select(F.xxhash64("i", "band", "j", "r").alias("key"), "doc_id")
     crowds = keys.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     shared = stored(keys.join(crowds, "key"), "shared-keys")
     fame = shared.groupBy("doc_id").agg(F.sum("crowd").alias("fame"))
