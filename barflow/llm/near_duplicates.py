@@ -30,6 +30,8 @@ from barflow.llm.words import hash_words, mix, text_blocks, window_hashes
 
 MEMBERS_PER_TASK = 500
 PARITY_BITS = 1024
+#: Rows of the broadcast bit table, each with 64 bits: about 16 MB, however many documents there are.
+BIT_ROWS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -80,6 +82,21 @@ def window_rows(lowest: np.ndarray, rows: int) -> np.ndarray:
     return total
 
 
+def likely_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is among ``ids``, and some others: a hashed bit table of fixed size decides.
+
+    It spares the texts of all other documents a shuffle.
+    """
+    def hashed(column: str) -> list:
+        value = F.xxhash64(column)
+        return [F.pmod(value, F.lit(BIT_ROWS)).alias("_row"), F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(value, 32), F.lit(64)).cast("int")).alias("_bit")]
+
+    table = ids.select(*hashed("doc_id")).groupBy("_row").agg(F.bit_or("_bit").alias("_bits"))
+    rows = docs.select("*", *hashed("doc_id")).join(F.broadcast(table), "_row")
+    return rows.where(F.col("_bit").bitwiseAND(F.col("_bits")) != 0).select(*docs.columns)
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each pair's ``distance`` (1 - shared share of the union of the full sets) and whether it is ``linked``.
 
@@ -87,7 +104,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     each group gets the text of ``a`` once.  The groups are stored first: with
     their size known, few of them are sent to the texts and not the other way.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = likely_members(docs.select(F.col("doc_id").cast("long"), "text"), named)
     sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_TASK).alias("_parts"))
     dealt = pairs.join(sizes, "a").select("a", F.pmod(F.xxhash64("b"), F.col("_parts")).alias("part"), "b")
     dealt = stored(dealt, "dealt-pairs")
@@ -122,9 +140,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     kept``: the smallest id that links lead to, and whether it is the row's
     own.  Texts without words (also null ones) have no shingles and are linked
     with nothing.  With the default bands, a pair exactly at a similarity of
-    0.85 is found with a chance of 99.5 percent, and more similar ones sooner.  Equal texts are linked however many there are; rows that
-    share an id are one document to their links, and a row without an id has
-    no component and is kept.
+    0.85 is found with a chance of 99.5 percent, and more similar ones sooner.
+    Equal texts are linked however many there are; rows that share an id are
+    one document to their links, and a row without an id has no component and
+    is kept.
     """
     known = stored(sketch_documents(docs, shingle_words, bands, rows), "shingle-sketches")
     linkable = known.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
