@@ -18,7 +18,7 @@ from barflow.operators.labels import forward_label as label_bars
 from barflow.plans import backtest as bt
 from barflow.plans import datasets as ds
 from barflow.plans import evaluation as ev
-from barflow.plans import gates, ingest, monitoring
+from barflow.plans import gates, history_checks, ingest, live_checks, monitoring
 from barflow.plans import registry as reg
 from barflow.plans import signals as sg
 from barflow.plans.common import candle_bars
@@ -44,6 +44,11 @@ def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.trade_ledger(bt.BacktestInputs(_t(spark, data_dir)))
 
 
+def live_replay(spark: SparkSession, data_dir: str, version: str | None = None, ledger_path: str | None = None) -> DataFrame:
+    """Daily results of the live signal rule replayed over the whole history."""
+    return bt.live_replay(bt.BacktestInputs(_t(spark, data_dir), version), ledger_path or new_work_path(spark, "live-replay"))
+
+
 def barrier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.entry_outcomes(bt.BacktestInputs(_t(spark, data_dir)))
 
@@ -319,3 +324,33 @@ def metric_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.run_evaluate_recent(spark, data_dir)
 
+
+# Checks of stored history and live models -------------------------------------
+
+def bars_15m_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute bars whose resampled and stored values disagree."""
+    tables = _t(spark, data_dir)
+    return history_checks.disagreeing_bars(tables.candles_1m, tables.candles_15m)
+
+
+def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each symbol's minutes and how much of them the stored pages can fill."""
+    tables = _t(spark, data_dir)
+    return history_checks.candle_gaps(tables.candles_1m, tables.exchange_pages)
+
+
+def prediction_outcomes(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Every stored prediction with what the price did next, written to a prediction log."""
+    tables = _t(spark, data_dir)
+    resolved = live_checks.prediction_outcomes(rg.probability_snapshots(tables.prob_snapshots), candle_bars(tables))
+    path = log_path or new_work_path(spark, "prediction-log")
+    write_parquet(resolved, path)
+    return spark.read.schema(resolved.schema).parquet(path)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """How far each feature's distribution over the last days has moved from the earlier history."""
+    tables = _t(spark, data_dir)
+    start = F.timestamp_millis(F.max(F.col("timestamp") - F.pmod("timestamp", F.lit(300_000))))
+    latest = tables.candles_1m.agg(start.alias("latest_ts"))
+    return live_checks.feature_drift(feat.build_features(candle_bars(tables)), latest, days)

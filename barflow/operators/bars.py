@@ -17,8 +17,8 @@ from barflow.sources.candles import LATEST_CANDLES_SQL, latest_candles
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
 
 
-def resample_ohlcv(candles: DataFrame, bar_sec: int = 300) -> DataFrame:
-    """Aggregate one-row-per-key candles (epoch ms) into ``bar_sec`` bars.
+def resample_ohlcv(candles: DataFrame, bar_sec: int = 300, with_candles: bool = False) -> DataFrame:
+    """Aggregate one-row-per-key candles (epoch ms) into ``bar_sec`` bars, on request with their number of ``candles``.
 
     The aggregate shuffles on ``(symbol, bar)``, so one busy symbol still
     spreads over all partitions; partial aggregation runs before the shuffle.
@@ -34,13 +34,15 @@ def resample_ohlcv(candles: DataFrame, bar_sec: int = 300) -> DataFrame:
         "volume",
         (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(width_ms))).alias("bar_ms"),
     )
+    columns = [*BAR_COLUMNS, "candles"] if with_candles else BAR_COLUMNS
     return src.groupBy("symbol", "bar_ms").agg(
         F.min_by("open", "timestamp").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "timestamp").alias("close"),
         F.sum("volume").alias("volume"),
-    ).select(F.timestamp_millis("bar_ms").alias("ts"), *[c for c in BAR_COLUMNS if c != "ts"]).select(*BAR_COLUMNS)
+        F.count(F.lit(1)).alias("candles"),
+    ).withColumn("ts", F.timestamp_millis("bar_ms")).select(*columns)
 
 
 def bars_from_raw(raw_candles: DataFrame, bar_sec: int = 300) -> DataFrame:
