@@ -24,7 +24,7 @@ Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 #: Bytes of text whose repeats are settled together before anything is sent.
 MARKING_BYTES = 1 << 21
 OFFSET_BITS = np.uint64(63)
-ROWS_SCHEMA = "marker long, doc_id long, start long, windows long, hashes array<int>"
+ROWS_SCHEMA = "marker long, doc_id long, start long, windows long, hashes array<long>"
 
 
 def word_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
@@ -94,7 +94,7 @@ def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int,
     head_of = np.concatenate([known[first], asked[run]])
     hashes = pa.ListArray.from_arrays(
         np.concatenate([np.zeros(len(first), np.int32), np.append(run, len(asked)).astype(np.int32)]),
-        pa.array((whole[asked] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+        pa.array(whole[asked].view(np.int64)))
     markers = (smallest[head_of] & ~OFFSET_BITS).view(np.int64)
     lengths = np.concatenate([length, np.diff(np.append(run, len(asked)))])
     lengths[len(first):] *= -1  # still to be looked up
@@ -106,16 +106,16 @@ def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int,
 def _settle(table: pa.Table, same_document: bool) -> pa.Table:
     """The windows of one group that occur earlier, as runs."""
     names = ["doc_id", "start", "windows"]
-    marker, doc, start, windows = (table[c].to_numpy() for c in ["marker", *names])
+    doc, start, windows = (table[c].to_numpy() for c in names)
     asked = windows < 0
     lengths = np.where(asked, -windows, 0)
     row = np.repeat(np.arange(len(doc)), lengths)
-    hashes = table["hashes"].combine_chunks().flatten().to_numpy().astype(np.int64)
+    hashes = table["hashes"].combine_chunks().flatten().to_numpy()
     place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    key, owner = mix(marker.view(np.uint64)[row] + hashes.view(np.uint64)), doc[row]
-    order = np.lexsort((place, owner, key))
+    owner = doc[row]
+    order = np.lexsort((place, owner, hashes))
     head = np.ones(len(order), bool)
-    head[1:] = key[order][1:] != key[order][:-1]
+    head[1:] = hashes[order][1:] != hashes[order][:-1]
     earliest = order[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(order) else order
     found = order[~head] if same_document else order[owner[order] > owner[earliest]]
     found = np.sort(found)

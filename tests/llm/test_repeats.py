@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from barflow.llm.repeats import byte_tokens, without_repeats, word_tokens
+from barflow.llm.repeats import byte_tokens, rolling_hash, without_repeats, word_tokens
 
 
 def made_up_texts():
@@ -49,3 +50,19 @@ def test_unchanged_texts_keep_their_white_space(docs_of):
 
 def test_empty_table(docs_of):
     assert without_repeats(docs_of(["a"]).limit(0), word_tokens, 20, 8, True, b" ").count() == 0
+
+
+def test_windows_alike_in_half_their_hash_stay(docs_of):
+    """Texts that share 19 of 20 words, and 32 bits of their windows' hashes, are still different."""
+    shared = " ".join(f"common{i}" for i in range(19))
+    texts = [f"{shared} own{i}" for i in range(300_000)]
+    data = np.frombuffer(" ".join(texts).encode(), np.uint8)
+    words = word_tokens(data, np.array([0, len(data)]))[0]
+    halves = rolling_hash(words, 20)[::20] >> np.uint64(32)
+    order = np.argsort(halves, kind="stable")
+    alike = np.flatnonzero(np.diff(halves[order]) == 0)
+    assert len(alike)
+    for at in alike[:2]:
+        pair = [texts[i] for i in order[at : at + 2]]
+        left = without_repeats(docs_of(pair), word_tokens, 20, 8, same_document=True, separator=b" ")
+        assert [bytes(r["kept"]).decode() for r in left.orderBy("doc_id").collect()] == pair
