@@ -6,7 +6,10 @@ windows have equal markers, so consecutive windows with one marker travel
 together, and all windows with a marker meet in one group, where the earliest
 occurrence of each is known.  Windows that repeat within one block of
 documents are settled there, so a passage in very many documents reaches its
-group about once a block.
+group about once a block.  The windows that join such a passage to each
+document's own text all differ, though.  Markers with very many windows are
+therefore found on a sample, and their windows are grouped by their own hashes:
+equal ones still meet, whatever the sample holds.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ from barflow.llm.words import BASE, hash_words, mix, text_blocks
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 #: Bytes of text whose repeats are settled together before anything is sent.
 MARKING_BYTES = 1 << 21
+#: One document in so many is looked at to find frequent markers.
+SAMPLED = 64
 OFFSET_BITS = np.uint64(63)
-ROWS_SCHEMA = "marker long, doc_id long, start long, windows long, hashes array<long>"
+ROWS_SCHEMA = "meeting long, doc_id long, start long, windows long, hashes array<long>"
 
 
 def word_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
@@ -62,7 +67,9 @@ def _spans(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(start)))
 
 
-def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int, marker: int, same_document: bool) -> pa.RecordBatch:
+def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int, marker: int, same_document: bool,
+                 frequent: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows with what they meet by: the marker or, if that is ``frequent``, the window's own hash."""
     _, data, offsets = block
     tokens, _, _, firsts = tokenize(data, offsets)
     counts = np.maximum(0, np.diff(firsts) - width + 1)
@@ -90,17 +97,22 @@ def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int,
     asked = np.flatnonzero(~settled)
     new = np.ones(len(asked), bool)
     new[1:] = (np.diff(asked) != 1) | (np.diff(at[asked]) != 0) | (np.diff(doc[asked]) != 0)
+    meeting = smallest[asked] & ~OFFSET_BITS
+    if len(frequent):
+        alone = np.isin(meeting, frequent)
+        meeting[alone] = whole[asked][alone]
+        new |= alone
     run = np.flatnonzero(new)
     head_of = np.concatenate([known[first], asked[run]])
     hashes = pa.ListArray.from_arrays(
         np.concatenate([np.zeros(len(first), np.int32), np.append(run, len(asked)).astype(np.int32)]),
         pa.array(whole[asked].view(np.int64)))
-    markers = (smallest[head_of] & ~OFFSET_BITS).view(np.int64)
+    anywhere = whole[known[first]] + ids[doc[known[first]]].astype(np.uint64)  # nothing is left to look up
     lengths = np.concatenate([length, np.diff(np.append(run, len(asked)))])
     lengths[len(first):] *= -1  # still to be looked up
     return pa.RecordBatch.from_arrays(
-        [pa.array(markers), pa.array(ids[doc[head_of]]), pa.array(start[head_of]), pa.array(lengths), hashes],
-        names=["marker", "doc_id", "start", "windows", "hashes"])
+        [pa.array(np.concatenate([anywhere, meeting[run]]).view(np.int64)), pa.array(ids[doc[head_of]]), pa.array(start[head_of]), pa.array(lengths), hashes],
+        names=["meeting", "doc_id", "start", "windows", "hashes"])
 
 
 def _settle(table: pa.Table, same_document: bool) -> pa.Table:
@@ -124,6 +136,30 @@ def _settle(table: pa.Table, same_document: bool) -> pa.Table:
                      np.concatenate([windows[~asked], length])], names=names)
 
 
+def grouped_windows(docs: DataFrame, tokenize: Callable, width: int, marker: int, same_document: bool,
+                    chars_per_group: int) -> DataFrame:
+    """Runs of windows with the ``group`` in which they meet all equal ones: ``group, doc_id, start, windows, hashes``."""
+    groups = 1 + (docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // chars_per_group
+
+    def marked(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch.column(0).to_numpy()
+                for block in text_blocks(batch.column(1), MARKING_BYTES):
+                    own = ids[block[0] : block[0] + len(block[2]) - 1]
+                    yield _marked_rows(block, own, tokenize, width, marker, same_document, frequent)
+        return rows.mapInArrow(mark, ROWS_SCHEMA)
+
+    frequent = np.zeros(0, np.int64)
+    if groups > 1:
+        sample = marked(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0), frequent).where("windows < 0")
+        counts = sample.groupBy("meeting").agg(F.sum(-F.col("windows")).alias("n"))
+        often = counts.where(F.col("n") * SAMPLED > chars_per_group // 10).select("meeting").collect()
+        frequent = np.array([row[0] for row in often], np.int64)
+    return marked(docs, frequent.view(np.uint64)).select(
+        F.pmod(F.xxhash64("meeting"), F.lit(groups)).alias("group"), "doc_id", "start", "windows", "hashes")
+
+
 def repeated_windows(docs: DataFrame, tokenize: Callable, width: int, marker: int, same_document: bool,
                      chars_per_group: int = 10_000_000) -> DataFrame:
     """Runs of windows that start earlier too: ``doc_id, start, windows``.
@@ -132,16 +168,7 @@ def repeated_windows(docs: DataFrame, tokenize: Callable, width: int, marker: in
     also at an earlier start in the same one.  Rows without an id take no part.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    groups = 1 + (known.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // chars_per_group
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1), MARKING_BYTES):
-                own = ids[block[0] : block[0] + len(block[2]) - 1]
-                yield _marked_rows(block, own, tokenize, width, marker, same_document)
-
-    rows = known.mapInArrow(mark, ROWS_SCHEMA).withColumn("group", F.pmod(F.xxhash64("marker"), F.lit(groups)))
+    rows = grouped_windows(known, tokenize, width, marker, same_document, chars_per_group)
 
     def settle(table: pa.Table) -> pa.Table:
         return _settle(table, same_document)

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barflow.llm.repeats import byte_tokens, rolling_hash, without_repeats, word_tokens
+from barflow.llm.repeats import byte_tokens, grouped_windows, repeated_windows, rolling_hash, without_repeats, word_tokens
 
 
 def made_up_texts():
@@ -66,3 +67,13 @@ def test_windows_alike_in_half_their_hash_stay(docs_of):
         pair = [texts[i] for i in order[at : at + 2]]
         left = without_repeats(docs_of(pair), word_tokens, 20, 8, same_document=True, separator=b" ")
         assert [bytes(r["kept"]).decode() for r in left.orderBy("doc_id").collect()] == pair
+
+
+def test_a_passage_in_all_documents_is_spread_over_groups(docs_of):
+    passage = " ".join(f"common{i}" for i in range(19))
+    docs = docs_of([f"{passage} own{i % 4000}" for i in range(8000)]).select("doc_id", "text")
+    rows = grouped_windows(docs, word_tokens, 20, 8, True, chars_per_group=50_000)
+    sizes = [r["n"] for r in rows.groupBy("group").agg(F.sum(F.abs("windows")).alias("n")).collect()]
+    assert max(sizes) < sum(sizes) / 4
+    repeats = repeated_windows(docs, word_tokens, 20, 8, True, chars_per_group=50_000).collect()
+    assert sorted(r["doc_id"] for r in repeats) == list(range(4000, 8000))
