@@ -8,15 +8,20 @@ distances to the crossed slot borders, the sooner.  Candidates of all tables
 are merged and ranked by their exact product on the original vectors.
 
 Hashing works on distances, so every vector gets one more component that
-brings it to the largest norm (0 for queries); the nearest vectors are then
-those with the largest inner product.  Queries are brought to norm 1, which
-does not change their order.
+brings it to the largest norm of its range (0 for queries); the nearest vectors
+of a range are then those with the largest inner product.  A range spans a
+factor of two, so a few long vectors do not press all others into one bucket.
+Queries are brought to norm 1, which does not change their order.
+
+A query that finds too few vectors visits all neighbouring buckets, and if
+that is not enough, it is compared with every vector.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -24,18 +29,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.llm.components import stored
+from barflow.llm.words import mix
+
 QUERIES_AT_ONCE = 256
+#: One vector in so many is looked at to find crowded buckets.
+SAMPLED = 16
+INDEX_SCHEMA = "table int, shard int, bucket long, vec_id long, vector array<double>"
+QUERY_SCHEMA = "table int, shard int, buckets array<long>, query_id long, vector array<double>"
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Random hash tables for vectors of ``dimension`` components and norms up to ``largest_norm``.
+    """Random hash tables for vectors of ``dimension`` components; ``largest_norms`` has each range's, in order.
 
     ``slot_width`` is in standard deviations of a unit vector's projection.
     """
 
     dimension: int
-    largest_norm: float
+    largest_norms: tuple[float, ...]
     tables: int = 4
     directions: int = 8
     slot_width: float = 2.0
@@ -48,7 +60,11 @@ class Tables:
         axes = random.normal(size=(self.tables, self.dimension + 1, self.directions))
         axes /= np.linalg.norm(axes, axis=1, keepdims=True)
         shifts = random.uniform(size=(self.tables, 1, self.directions))
-        scaled = vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) if is_query else self.largest_norm)
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        if not is_query:
+            ranges = np.searchsorted(self.largest_norms, lengths * (1 - 1e-9))
+            lengths = np.array(self.largest_norms)[np.minimum(ranges, len(self.largest_norms) - 1)]
+        scaled = vectors / lengths
         norms = np.minimum(1.0, (scaled**2).sum(1, keepdims=True))
         last = np.zeros_like(norms) if is_query else np.sqrt(1.0 - norms)
         return np.hstack([scaled, last]) @ axes * np.sqrt(self.dimension) / self.slot_width + shifts
@@ -74,20 +90,48 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _index_rows(tables: Tables, shards: int):
+@dataclass(frozen=True)
+class Shards:
+    """Deals buckets over ``count`` shards; a crowded one takes several shards in a row.
+
+    ``crowded`` has, for each table, the crowded buckets in order and how many shards each takes.
+    """
+
+    count: int
+    crowded: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def taken(self, table: int, buckets: np.ndarray) -> np.ndarray:
+        """How many shards each bucket takes."""
+        if table not in self.crowded:
+            return np.ones(buckets.shape, np.int64)
+        codes, sizes = self.crowded[table]
+        place = np.minimum(np.searchsorted(codes, buckets), len(codes) - 1)
+        return np.where(codes[place] == buckets, sizes[place], 1)
+
+    def of_vectors(self, table: int, buckets: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The one shard for each vector."""
+        return (buckets % self.count + mix(ids.astype(np.uint64)).view(np.int64) % self.taken(table, buckets)) % self.count
+
+    def holding(self, table: int, buckets: np.ndarray, shard: int) -> np.ndarray:
+        """Whether ``shard`` has vectors of each bucket."""
+        return (shard - buckets % self.count) % self.count < self.taken(table, buckets)
+
+
+def _index_rows(tables: Tables, shards: Shards):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             buckets = tables.codes(np.floor(tables.projections(_matrix(batch.column(1)), False)))
             for table, bucket in enumerate(buckets):
+                shard = shards.of_vectors(table, bucket, batch.column(0).to_numpy())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(bucket), table, np.int32)), pa.array((bucket % shards).astype(np.int32)),
+                    [pa.array(np.full(len(bucket), table, np.int32)), pa.array(shard.astype(np.int32)),
                      pa.array(bucket), *batch.columns], names=["table", "shard", "bucket", "vec_id", "vector"])
     return hashed
 
 
-def _query_rows(tables: Tables, shards: int):
+def _query_rows(tables: Tables, shards: Shards):
     def probing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, QUERIES_AT_ONCE):
@@ -95,8 +139,8 @@ def _query_rows(tables: Tables, shards: int):
                 positions = tables.projections(_matrix(batch.column(1)), True)
                 for table, position in enumerate(positions):
                     probes = tables.probed(position)
-                    for shard in range(shards):
-                        mine = [row[row % shards == shard] for row in probes]
+                    for shard in range(shards.count):
+                        mine = [row[held] for row, held in zip(probes, shards.holding(table, probes, shard), strict=True)]
                         used = [i for i, codes in enumerate(mine) if len(codes)]
                         if used:
                             chosen = batch.take(pa.array(used))
@@ -155,7 +199,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, rows_p
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are the rows for
     which ``is_query`` holds and do not find themselves.  Returns ``query_id,
-    rank, vec_id, score``, best first, ties to the smaller id.  Vectors that
+    rank, vec_id, score``, best first, ties to the smaller id.  A query gets
+    fewer than ``k`` only if there are no more vectors.  Vectors that
     are null, zero, not finite, or of another length than most take no part,
     nor do rows without an id.  Of equal vectors only the ``k + 1`` smallest
     ids are indexed: the others can never be among the ``k`` best.
@@ -164,23 +209,55 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, rows_p
     known = vectors.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), vector.alias("vector"), is_query.alias("_asks"))
     known = known.where(usable(F.col("vector")))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    dimension, largest, rows, asking = known.agg(
-        F.mode(F.size("vector")), F.max(norm), F.count(F.lit(1)), F.count_if("_asks")).first()
-    known = known.where(F.size("vector") == (dimension or 0))
-    tables = Tables(dimension or 1, largest or 1.0, **table_options)
-    shards, blocks = 1 + rows // rows_per_shard, 1 + asking // queries_per_block
+    ranges = known.groupBy(F.size("vector").alias("size"), F.floor(F.log2(norm)).alias("octave")).agg(
+        F.max(norm).alias("largest"), F.count(F.lit(1)).alias("rows"), F.count_if("_asks").alias("asking")).collect()
+    sizes = Counter()
+    for r in ranges:
+        sizes[r["size"]] += r["rows"]
+    dimension, rows = max(sizes.items(), key=lambda item: (item[1], item[0]), default=(1, 0))
+    ranges = [r for r in ranges if r["size"] == dimension]
+    known = known.where(F.size("vector") == dimension)
+    tables = Tables(dimension, tuple(sorted(r["largest"] for r in ranges if r["largest"])) or (1.0,), **table_options)
+    shards = Shards(1 + rows // rows_per_shard, {})
+    if shards.count > 1:
+        sample = known.where(F.pmod(F.xxhash64("vec_id"), F.lit(SAMPLED)) == 0).select("vec_id", "vector")
+        counts = sample.mapInArrow(_index_rows(tables, shards), INDEX_SCHEMA).groupBy("table", "bucket").count()
+        crowded = counts.where(F.col("count") * SAMPLED > rows_per_shard).orderBy("table", "bucket").toPandas()
+        shards = Shards(shards.count, {int(table): (
+            own["bucket"].to_numpy(), np.minimum(shards.count, 1 + own["count"].to_numpy() * SAMPLED // rows_per_shard))
+            for table, own in crowded.groupby("table")})
 
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    distinct = known.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1)
-    index = distinct.select("vec_id", "vector").mapInArrow(
-        _index_rows(tables, shards), "table int, shard int, bucket long, vec_id long, vector array<double>")
-    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = known.where("_asks").select("vec_id", "vector").mapInArrow(
-        _query_rows(tables, shards), "table int, shard int, buckets array<long>, query_id long, vector array<double>")
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    key = ["table", "shard", "block"]
-    found = queries.groupBy(*key).cogroup(index.groupBy(*key)).applyInArrow(
-        _best_in_shard(k), "query_id long, vec_id long, score double")
+    distinct = known.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).select("vec_id", "vector")
+
+    def search(queries: DataFrame, index: DataFrame, asking: int) -> DataFrame:
+        blocks = 1 + asking // queries_per_block
+        index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+        key = ["table", "shard", "block"]
+        return queries.groupBy(*key).cogroup(index.groupBy(*key)).applyInArrow(
+            _best_in_shard(k), "query_id long, vec_id long, score double")
+
+    def visit(asking: DataFrame, count: int, tables: Tables) -> DataFrame:
+        return search(asking.mapInArrow(_query_rows(tables, shards), QUERY_SCHEMA),
+                      distinct.mapInArrow(_index_rows(tables, shards), INDEX_SCHEMA), count)
+
+    def visit_all(asking: DataFrame, count: int) -> DataFrame:
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(shards.count - 1))).alias("shard")
+        shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards.count)).cast("int").alias("shard")
+        one, bucket = F.lit(0).alias("table"), F.lit(0).cast("long")
+        return search(asking.select(one, everywhere, F.array(bucket).alias("buckets"), F.col("vec_id").alias("query_id"), "vector"),
+                      distinct.select(one, shard, bucket.alias("bucket"), "vec_id", "vector"), count)
+
+    queries = known.where("_asks").select("vec_id", "vector")
+    found = stored(visit(queries, sum(r["asking"] for r in ranges), tables), "neighbours")
+    for wider in (lambda *asked: visit(*asked, replace(tables, probes=3**tables.directions)), visit_all):
+        enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= min(k, rows - 1))
+        short = queries.join(enough, queries["vec_id"] == enough["query_id"], "left_anti")
+        count = short.count()
+        if not count:
+            break
+        found = stored(found.unionByName(wider(short, count)), "neighbours")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

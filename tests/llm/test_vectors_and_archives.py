@@ -26,6 +26,32 @@ def test_recall_and_odd_vectors(spark):
     assert [found[40][r][0] for r in range(1, 11)] == list(range(700, 710)) or found[40][1][1] > scores[40][700]
 
 
+def neighbours_found(spark, vectors, **options):
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0, **options).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    return found
+
+
+def test_small_tables_are_found_whole(spark):
+    vectors = np.random.default_rng(6).normal(size=(15, 16))
+    assert neighbours_found(spark, vectors) == {0: set(range(1, 15))}
+
+
+def test_one_long_vector_and_crowded_buckets(spark):
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1000:] = vectors[1000] + random.normal(size=(1000, 16)) * 1e-4
+    vectors[7] *= 1e6
+    found, scores = neighbours_found(spark, vectors, rows_per_shard=300), vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert set(found) == set(range(0, 2000, 20)) and {len(ids) for ids in found.values()} == {20}
+    hits = sum(len(ids & set(np.argsort(-scores[query])[:20])) for query, ids in found.items())
+    assert hits / (20 * len(found)) >= 0.9
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://made.up/{i}", "page " * (i % 7)) for i in range(2500)] + [(2500, None, None)],
                                   "page_id long, url string, html string")
