@@ -1,7 +1,11 @@
-"""Fingerprints of documents that tell which paragraphs differ: invertible Bloom lookup sketches.
+"""Fingerprints of documents that tell which sentences differ: invertible Bloom lookup sketches.
 
-A text's paragraphs (long ones cut every ``PARAGRAPH_CHARS`` characters) are
-hashed.  Each digest is added to one cell in each of four rows; a cell keeps
+A text is cut where its content says so: after sentences and lines or, in
+unbroken text, after certain runs of characters.  An edit thus changes only the
+pieces around it.  In short texts one sentence can be most of the text, so two
+short texts are compared by their words.
+
+The pieces are hashed.  Each digest is added to one cell in each of four rows; a cell keeps
 how many digests it got and their xor.  Subtracting two sketches cancels what
 the texts share.  Peeling then takes digests from cells that hold a single
 one, which frees further cells, until all differing digests are known.  If
@@ -19,7 +23,13 @@ from pyspark.sql import functions as F
 
 from barflow.operators.ranking import rank_in_groups
 
-PARAGRAPH_CHARS = 400
+#: The longest piece, where a text gives no place to cut.
+PIECE_CHARS = 400
+#: Texts up to this length also have word digests; in longer ones the first piece ends before the middle.
+SHORT_CHARS = 2 * PIECE_CHARS
+SENTENCES = (rf"(?s).{{0,{PIECE_CHARS - 2}}}?(?:\n|[.!?]\s|[\u3002\uff01\uff1f])"
+             rf"|.{{0,{PIECE_CHARS - 4}}}?[02468bdfhjlnprtvxzBDFHJLNPRTVXZ]{{4}}|.{{1,{PIECE_CHARS}}}")
+WORDS = r"\S{1,8}\s?|\s"
 ROWS, ROW_CELLS = 4, 8
 CELLS = ROWS * ROW_CELLS
 #: Rows looked at while peeling; each of the four comes up four times.
@@ -38,9 +48,9 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(digest, 16)).bitwiseAND(0xFFFF)
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct paragraph digests of a text, as longs; a null or empty text has none."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PARAGRAPH_CHARS}}}\n?|\n"), F.lit(0))
+def piece_digests(text: Column, pieces: str = SENTENCES) -> Column:
+    """The distinct digests of a text's pieces, as longs; a null or empty text has none."""
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pieces), F.lit(0))
 
     def digest(piece: Column) -> Column:
         high = F.shiftleft(F.shiftrightunsigned(F.xxhash64(piece), 16), 16)
@@ -116,23 +126,31 @@ def differing_digests(left: Column, right: Column, left_sketch: Column, right_sk
 
 
 def likeness(left: str, right: str) -> Column:
-    """Shared paragraphs over all paragraphs of two versions, from 0 to 1; 1 for two empty texts.
+    """Shared pieces over all pieces of two versions, from 0 to 1; 1 for two empty texts.
 
-    ``left`` and ``right`` name columns made by ``version``.
+    Pieces are words if both texts are short, else sentences.  ``left`` and
+    ``right`` name columns made by ``version``.
     """
-    digests = [F.col(f"{side}.digests") for side in (left, right)]
+    short = F.col(f"{left}.words").isNotNull() & F.col(f"{right}.words").isNotNull()
+
+    def chosen(side: str, part: str) -> Column:
+        return F.when(short, F.col(f"{side}.words.{part}")).otherwise(F.col(f"{side}.{part}"))
+
+    digests = [chosen(side, "digests") for side in (left, right)]
     total = F.size(digests[0]) + F.size(digests[1])
-    differing = F.size(differing_digests(*digests, F.col(f"{left}.cells"), F.col(f"{right}.cells")))
+    differing = F.size(differing_digests(*digests, chosen(left, "cells"), chosen(right, "cells")))
     return F.when(total == 0, 1.0).otherwise(_with(differing, lambda d: (total - d) / (total + d)))
 
 
 def version(text: Column) -> Column:
-    """A text's paragraph digests and their sketch."""
-    return _with(paragraph_digests(text), lambda d: F.struct(d.alias("digests"), sketch(d).alias("cells")))
+    """A text's sentence digests and their sketch and, for a short text, the same of its ``words``."""
+    words = _with(piece_digests(text, WORDS), lambda d: F.struct(d.alias("digests"), sketch(d).alias("cells")))
+    words = F.when(F.length(F.coalesce(text, F.lit(""))) <= SHORT_CHARS, words)
+    return _with(piece_digests(text), lambda d: F.struct(d.alias("digests"), sketch(d).alias("cells"), words.alias("words")))
 
 
 def fingerprint(cells: Column) -> Column:
-    """A sketch as text: for each cell the count (4 hex digits at least) and the xor (16)."""
+    """A sketch of sentences as text: for each cell the count (4 hex digits at least) and the xor (16)."""
     return F.array_join(F.transform(cells, lambda c: F.concat(
         F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["x"]), 16, "0"))), "")
 
