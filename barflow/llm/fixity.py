@@ -47,11 +47,12 @@ def catalogue(records: DataFrame) -> DataFrame:
 
 
 def hash_tree(entries: DataFrame, depth: int, fanout: int) -> list[DataFrame]:
-    """Tree levels from the records up: ``archive, node, first_byte, end_byte, digest``."""
+    """Tree levels from the records up: ``archive, node, first_byte, end_byte, digest``; records also have ``content``."""
     span = F.concat_ws(":", "offset", "length", "digest")
     level = entries.select(
         "archive", F.col("ordinal").alias("node"), F.col("offset").alias("first_byte"),
-        (F.col("offset") + F.col("length")).alias("end_byte"), F.sha2(span, 256).alias("digest"))
+        (F.col("offset") + F.col("length")).alias("end_byte"), F.sha2(span, 256).alias("digest"),
+        F.col("digest").alias("content"))
     path = new_work_path(entries.sparkSession, "fixity-leaves")
     level.write.parquet(path)
     levels = [entries.sparkSession.read.schema(level.schema).parquet(path)]
@@ -68,7 +69,7 @@ def audit_replicas(primary: DataFrame, replica: DataFrame, fanout: int = 32) ->
 
     Both are catalogues; (archive, ordinal) is unique and not null.  Returns ``archive, ordinal, state, first_byte,
     end_byte, replica_first_byte, replica_end_byte``; ``state`` is
-    ``missing`` (from the replica), ``added`` (to it), ``moved`` (same length,
+    ``missing`` (from the replica), ``added`` (to it), ``moved`` (same bytes,
     other place) or ``damaged``.  Equal replicas, also empty ones, give no rows.
     """
     last = primary.select("ordinal").unionByName(replica.select("ordinal")).agg(F.max("ordinal")).first()[0] or 0
@@ -82,11 +83,10 @@ def audit_replicas(primary: DataFrame, replica: DataFrame, fanout: int = 32) ->
             branch = suspects.select("archive", F.col("node").alias("_branch"))
             a, b = (side.withColumn("_branch", F.floor(F.col("node") / fanout)).join(
                 branch, ["archive", "_branch"], "left_semi").drop("_branch") for side in (a, b))
-        theirs_named = b.select("archive", "node", *[F.col(c).alias(f"replica_{c}") for c in ("first_byte", "end_byte", "digest")])
+        theirs_named = b.select("archive", "node", *[F.col(c).alias(f"replica_{c}") for c in b.columns if c not in ("archive", "node")])
         suspects = a.join(theirs_named, ["archive", "node"], "full").where(
             ~F.col("digest").eqNullSafe(F.col("replica_digest")))
-    same_length = F.col("end_byte") - F.col("first_byte") == F.col("replica_end_byte") - F.col("replica_first_byte")
     state = (F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "added")
-             .when(same_length & (F.col("first_byte") != F.col("replica_first_byte")), "moved").otherwise("damaged"))
+             .when(F.col("content") == F.col("replica_content"), "moved").otherwise("damaged"))
     return suspects.select("archive", F.col("node").alias("ordinal"), state.alias("state"), "first_byte", "end_byte",
                            "replica_first_byte", "replica_end_byte")

@@ -61,3 +61,12 @@ def test_audit_finds_exactly_the_damage(spark):
     found = fixity.audit_replicas(fixity.catalogue(records), fixity.catalogue(worse), fanout=8).collect()
     assert {(r["archive"], r["ordinal"], r["state"]) for r in found} == {(0, 3, "damaged"), (1, 700, "damaged"), (2, 500, "missing")}
     assert fixity.audit_replicas(fixity.catalogue(records), fixity.catalogue(records)).count() == 0
+
+
+def test_damage_behind_a_longer_record_is_not_a_move(spark):
+    """Pages and damage are made up for the test."""
+    records = fixity.warc_records(spark.createDataFrame([(i, f"http://made.up/{i}", "page") for i in range(6)], "page_id long, url string, html string"))
+    changed = F.when(F.col("page_id") == 2, F.concat("record", F.lit(b"more"))).when(
+        F.col("page_id") == 4, F.overlay("record", F.lit(b"?"), F.lit(5))).otherwise(F.col("record"))
+    found = fixity.audit_replicas(fixity.catalogue(records), fixity.catalogue(records.withColumn("record", changed))).collect()
+    assert {r["ordinal"]: r["state"] for r in found} == {2: "damaged", 3: "moved", 4: "damaged", 5: "moved"}
