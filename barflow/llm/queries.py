@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import fingerprints, licenses, mixing, neighbours, packing, quality
+from barflow.llm.hosts import Rule, judge_pages
 from barflow.llm.near_duplicates import near_duplicate_groups
 from barflow.llm.repeats import byte_tokens, without_repeats, word_tokens
 
+PAGE_RULES = [
+    Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"),
+]
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
@@ -74,3 +80,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     left = without_repeats(docs, byte_tokens, 50, 20, same_document=False, separator=b"")
     return left.select("doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep, by the rules for their address or the reputation of their host."""
+    return judge_pages(read(spark, data_dir, "pages"), PAGE_RULES)
