@@ -109,7 +109,7 @@ def host_reputations(hosts: DataFrame, confidence: float = 1.645) -> DataFrame:
 
     The bound lies ``confidence`` standard deviations of the posterior below
     its mean, and not below 0.  Hosts without labelled pages get what their
-    domain and suffix say.
+    domain and suffix say, with the doubt about these.
     """
     domain, suffix = domain_and_suffix(F.col("host"))
     hosts = hosts.withColumn("domain", domain).withColumn("suffix", suffix)
@@ -117,23 +117,24 @@ def host_reputations(hosts: DataFrame, confidence: float = 1.645) -> DataFrame:
     def summed(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"), F.count(F.lit(1)).alias("members"))
 
-    def posterior(prior: Column, weight: str) -> Column:
-        return (F.col("blocked") + prior * F.col(weight)) / (F.col("labelled") + F.col(weight))
+    def posterior(groups: DataFrame, share: str, doubt: Column) -> DataFrame:
+        """``groups`` with the share of bad pages and its variance, given their parents' ``share`` and its variance."""
+        groups = with_one_row(groups, prior_weight(groups, "weight"))
+        size = F.col("labelled") + F.col("weight")
+        mean = (F.col("blocked") + F.col(share) * F.col("weight")) / size
+        variance = mean * (1 - mean) / (size + 1) + F.pow(F.col("weight") / size, 2) * doubt
+        return groups.withColumn("blocked_share", mean).withColumn("doubt", variance)
 
     domains = stored(summed(hosts, "domain", "suffix"), "domains")
     suffixes = stored(summed(domains, "suffix"), "suffixes")
-    suffixes = with_one_row(suffixes, prior_weight(suffixes, "weight")).select(
-        "suffix", "members", posterior(F.col("share"), "weight").alias("suffix_share"))
-    suffixes = stored(suffixes, "suffixes")
+    suffixes = stored(posterior(suffixes, "share", F.lit(0.0)).select(
+        "suffix", "members", F.col("blocked_share").alias("suffix_share"), F.col("doubt").alias("suffix_doubt")), "suffixes")
     domains = join_groups(domains.withColumnRenamed("members", "hosts"), suffixes, "suffix", "members", F.col("domain"))
-    domains = with_one_row(domains, prior_weight(domains, "weight").drop("share")).select(
-        "domain", "hosts", posterior(F.col("suffix_share"), "weight").alias("domain_share"))
-    domains = stored(domains, "domains")
-    hosts = join_groups(hosts, domains, "domain", "hosts", F.col("host"))
-    hosts = with_one_row(hosts, prior_weight(hosts, "weight").drop("share"))
-    share = posterior(F.col("domain_share"), "weight")
-    deviation = F.sqrt(share * (1 - share) / (F.col("labelled") + F.col("weight") + 1))
-    return hosts.withColumn("blocked_share", share).withColumn("blocked_at_least", F.greatest(share - confidence * deviation, F.lit(0.0)))
+    domains = stored(posterior(domains, "suffix_share", F.col("suffix_doubt")).select(
+        "domain", "hosts", F.col("blocked_share").alias("domain_share"), F.col("doubt").alias("domain_doubt")), "domains")
+    hosts = posterior(join_groups(hosts, domains, "domain", "hosts", F.col("host")), "domain_share", F.col("domain_doubt"))
+    bound = F.col("blocked_share") - confidence * F.sqrt("doubt")
+    return hosts.withColumn("blocked_at_least", F.greatest(bound, F.lit(0.0)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5) -> DataFrame:

@@ -42,8 +42,8 @@ def test_hosts_are_judged_by_their_record(spark):
 
 
 def test_little_evidence_blocks_nothing(spark):
-    urls = ["http://few.net/es/1", "http://few.net/en/1"] + [f"http://good{i}.com/{j}" for i in range(20) for j in range(20)]
-    assert judged(spark, urls)[1]["verdict"] == "allow"
+    urls = ["http://few.net/es/1", "http://few.net/en/1", "http://unknown.org/"] + [f"http://good{i}.com/{j}" for i in range(20) for j in range(20)]
+    assert [r["verdict"] for r in judged(spark, urls)[1:3]] == ["allow", "allow"]
 
 
 def test_empty_table(spark):
