@@ -66,9 +66,10 @@ def whole_json(body: Column, schema: str) -> Column:
 
     ``from_json`` alone stops at the end of the first value and ignores what
     follows.  Here the text becomes one field of a larger object, so anything
-    after the value breaks that object or hides its last field.
+    after the value breaks that object, hides its last field or adds a field to it.
     """
     wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"complete":true}'))
     # With a mode given, both fields come from one parse instead of one each.
     parsed = F.from_json(wrapped, f"struct<value:{schema}, complete:boolean>", {"mode": "PERMISSIVE"})
-    return F.when(parsed["complete"], parsed["value"])
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("value"), F.lit("complete"))
+    return F.when(parsed["complete"] & alone, parsed["value"])

@@ -134,11 +134,11 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.holdout_split(ds.LabelledRows(_t(spark, data_dir)).rows).select("symbol", "ts", "split")
+    return ds.holdout_split(ds.LabelledRows(_t(spark, data_dir)).keys())
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.walk_forward_folds(ds.LabelledRows(_t(spark, data_dir)).rows).select("fold", "symbol", "ts", "role")
+    return ds.walk_forward_folds(ds.LabelledRows(_t(spark, data_dir)).keys()).select("fold", "symbol", "ts", "role")
 
 
 def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,24 +6,26 @@ and the forward label; rows with any missing or non-finite value are
 dropped.  Symbol and bar time stay on every row, so any split or score can
 be traced back to its bar.
 
-Global orderings (first 80% by time, expanding folds) never use an
-unpartitioned window: positions come from ``rank_in_groups``, which sorts
-with range partitioning and offsets each partition by the rows before it.
+Splits in time order (first 80 percent, expanding folds) sort nothing: the row
+where a part begins is found from counts per bar time (``operators.time_order``),
+and every other row is compared with it.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import FEATURE_NAMES
 from barflow.operators.bars import BAR_COLUMNS, BARS_300_SQL, bars_from_raw
 from barflow.operators.features import FEATURES_300_SQL, complete_rows, labelled_features
-from barflow.operators.ranking import rank_in_groups
+from barflow.operators.time_order import TimeOrder
 from barflow.plans.common import candle_bars, greatest_candle_time
 from barflow.session import new_work_path
 from barflow.sources.candles import LATEST_CANDLES_SQL, latest_candles
-from barflow.sources.sinks import write_parquet
+from barflow.sources.sinks import read_parquet, write_parquet
 from barflow.sources.tables import Tables
 
 MS_PER_DAY = 86_400_000
@@ -41,6 +43,13 @@ class LabelledRows:
         labelled = labelled_features(bars_from_raw(recent, bar_sec), bar_sec)
         self.rows = complete_rows(labelled, extra=["target"]).select("symbol", "ts", "close", *FEATURE_NAMES, "target")
 
+    def keys(self) -> DataFrame:
+        """``symbol, ts`` of all rows, stored once in the shared folder."""
+        spark = self.rows.sparkSession
+        path = new_work_path(spark, "labelled-keys")
+        write_parquet(self.rows.select("symbol", "ts"), path)
+        return read_parquet(spark, path, "symbol string, ts timestamp")
+
 
 def dataset_profile(data: LabelledRows) -> DataFrame:
     """Samples, positive rate, symbols with rows and the requested time range."""
@@ -55,29 +64,36 @@ def dataset_profile(data: LabelledRows) -> DataFrame:
     )
 
 
-def time_positions(rows: DataFrame) -> DataFrame:
-    """Adds ``pos`` (0-based, by ts then symbol) and the total ``n``."""
-    ranked = rank_in_groups(rows, [], [F.col("ts").asc(), F.col("symbol").asc()], "pos", "n")
-    return ranked.withColumn("pos", F.col("pos").cast("bigint") - F.lit(1))
+def holdout_split(rows: DataFrame, frac: float = 0.8) -> DataFrame:
+    """``train`` for the first ``int(frac*n)`` rows in time order, ``test`` for the rest.
+
+    ``rows`` is read three times, so pass stored or persisted rows.
+    """
+    order = TimeOrder(rows)
+    (boundary,) = order.places([int(order.count * frac)])
+    return rows.withColumn("split", F.when(boundary.after(), "train").otherwise("test"))
 
 
-def holdout_split(rows: DataFrame, frac: float = 0.8) -> DataFrame:
-    """``train`` for the first ``int(frac*n)`` rows in time order, ``test`` for the rest."""
-    p = time_positions(rows)
-    boundary = F.floor(F.col("n").cast("double") * F.lit(float(frac)))
-    return p.withColumn("split", F.when(F.col("pos") < boundary, "train").otherwise("test"))
+class Folds:
+    """Expanding folds: fold ``f`` tests on an equal block of rows and trains on every earlier row."""
+
+    def __init__(self, rows: DataFrame, k: int = 5):
+        order = TimeOrder(rows)
+        size = order.count // (k + 1)
+        self.starts = [order.count - (k - f) * size for f in range(k + 1)]
+        self.train_rows, self.test_rows = self.starts[:-1], size
+        bounds = [place.after() for place in order.places(self.starts)]
+        self.train = bounds[:-1]
+        self.test = [~low & high for low, high in pairwise(bounds)]
 
 
 def walk_forward_folds(rows: DataFrame, k: int = 5) -> DataFrame:
-    """Expanding folds: fold ``f`` tests on an equal block and trains on every earlier row."""
-    p = time_positions(rows)
-    size = F.floor(F.col("n") / F.lit(k + 1))
-    roles = []
-    for f in range(k):
-        start = F.col("n") - F.lit(k - f) * size
-        role = F.when((F.col("pos") >= start) & (F.col("pos") < start + size), "test").when(F.col("pos") < start, "train")
-        roles.append(F.when(role.isNotNull(), F.struct(F.lit(f).alias("fold"), role.alias("role"))))
-    return p.withColumn("r", F.explode(F.array_compact(F.array(*roles)))).select("*", "r.fold", "r.role").drop("r")
+    """Each row once for every fold it belongs to, with ``fold`` and its ``role`` there (``train`` or ``test``)."""
+    folds = Folds(rows, k)
+    roles = [F.when(train, F.struct(F.lit(f).alias("fold"), F.lit("train").alias("role")))
+             .when(test, F.struct(F.lit(f).alias("fold"), F.lit("test").alias("role")))
+             for f, (train, test) in enumerate(zip(folds.train, folds.test, strict=True))]
+    return rows.withColumn("r", F.explode(F.array_compact(F.array(*roles)))).select("*", "r.fold", "r.role").drop("r")
 
 
 def date_split_cutoff_ms(now_ms: int, split_days: int = 14) -> int:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.sources.registry import parsed_metadata, resolved_tag
-from barflow.sources.sinks import add_rows, stored_or
+from barflow.sources.sinks import add_rows, path_exists, stored_or
 
 UNTAGGED = "untagged"
 
@@ -83,6 +86,49 @@ def register(spark: SparkSession, path: str, source: DataFrame, tag: str | None,
     add_rows(spark, path, source, rows)
 
 
+def _reject_known(registry: DataFrame, tag: str | None, version: str) -> None:
+    same = registry.where(F.col("version") == F.lit(version)).where(F.col("tag").eqNullSafe(F.lit(tag).cast("string")))
+    if not same.isEmpty():
+        raise DuplicateVersionError(f"version {version} already registered under tag {tag!r}")
+
+
+def new_version(registry: DataFrame, created: dt.datetime | None = None) -> tuple[dt.datetime, str]:
+    """A model's time of creation and its version; without a given time, the next second that no model has yet."""
+    if created is not None:
+        created = created.replace(microsecond=0)
+        return created, version_stamp(created)
+    created = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    while not registry.where(F.col("version") == version_stamp(created)).isEmpty():
+        created += dt.timedelta(seconds=1)
+    return created, version_stamp(created)
+
+
+def publish_model(spark: SparkSession, output_dir: str, source: DataFrame, model: PipelineModel, tag: str | None, bar_sec: int,
+                  metadata: Callable[[str], str], created: dt.datetime | None = None, folder: str | None = None) -> tuple[str, str]:
+    """Saves a model under ``output_dir`` and adds it to the registry there; returns its version and path.
+
+    A version is the second of creation.  Without ``created`` it is the next one that no model has yet.  A given one
+    that the tag already has is rejected before anything is written, and no saved model is ever replaced.
+    """
+    path = os.path.join(output_dir, "registry")
+    registry = stored_or(spark, path, source)
+    created, version = new_version(registry, created)
+    _reject_known(registry, tag, version)
+    model_path = os.path.join(output_dir, "models", folder or tag or UNTAGGED, version)
+    model.write().save(model_path)
+    register(spark, path, source, tag, version, created, bar_sec, model_path, metadata(version))
+    return version, model_path
+
+
+def newest_saved_model(spark: SparkSession, registry: DataFrame, tag: str, bar_sec: int) -> tuple[str, str] | None:
+    """Version and path of the tag's newest model for this bar width whose folder exists."""
+    models = _tagged(registry).where((F.col("tag") == tag) & (F.col("bar_sec") == bar_sec) & F.col("path").isNotNull())
+    for row in models.orderBy(F.desc("version"), F.desc("model_id")).select("version", "path").toLocalIterator():
+        if path_exists(spark, row["path"]):
+            return row["version"], row["path"]
+    return None
+
+
 def append_model(registry: DataFrame, tag: str | None, version: str, created_at: dt.datetime, bar_sec: int,
                  path: str, metadata_json: str) -> DataFrame:
     """The registry with one new row; ``model_id`` is the greatest existing id plus one.
@@ -90,11 +136,7 @@ def append_model(registry: DataFrame, tag: str | None, version: str, created_at:
     A version already present under the same tag is rejected and nothing changes.
     """
     spark = registry.sparkSession
-    same = registry.where(F.col("version") == F.lit(version)).where(
-        F.col("tag").eqNullSafe(F.lit(tag).cast("string"))
-    )
-    if not same.isEmpty():
-        raise DuplicateVersionError(f"version {version} already registered under tag {tag!r}")
+    _reject_known(registry, tag, version)
     next_id = registry.agg(F.coalesce(F.max("model_id"), F.lit(0)) + F.lit(1)).first()[0]
     row = spark.createDataFrame(
         [(int(next_id), tag, version, created_at, int(bar_sec), path, metadata_json)], registry.schema

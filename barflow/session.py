@@ -34,8 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and staged tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local session with
-    no such setting gets a fresh folder of its own, which is then recorded as
-    the session's checkpoint folder.
+    no such setting gets a fresh folder of its own, which then serves as the
+    checkpoint folder of its Spark context.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,13 +45,11 @@ def shared_dir(spark: SparkSession) -> str:
         configured = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     folder = tempfile.mkdtemp(prefix="barflow-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

@@ -43,7 +43,7 @@ def test_folds_example(spark):
     import datetime as dt
 
     rows = spark.createDataFrame([("S", dt.datetime(2025, 1, 1) + dt.timedelta(minutes=i)) for i in range(10)], "symbol string, ts timestamp")
-    got = ds.walk_forward_folds(rows, 3).where("role = 'test'").groupBy("fold").agg(F.sort_array(F.collect_list("pos")).alias("p")).orderBy("fold").collect()
+    got = ds.walk_forward_folds(rows, 3).where("role = 'test'").groupBy("fold").agg(F.sort_array(F.collect_list(F.minute("ts"))).alias("p")).orderBy("fold").collect()
     assert [r.p for r in got] == [[4, 5], [6, 7], [8, 9]]
 
 

@@ -7,7 +7,7 @@ from barflow.operators import features as feat
 from barflow.operators import series
 from barflow.operators.bars import BARS_300_SQL, bars_from_raw
 from barflow.operators.labels import FORWARD_LABEL_300_SQL, forward_label
-from barflow.operators.outcomes import with_paths
+from barflow.operators import outcomes
 from barflow.plans.signals import trailing_bars
 from barflow.sources.tables import Tables
 from tests.compare import assert_same
@@ -68,8 +68,10 @@ def test_labels_with_small_chunks_match_sql(spark, bars, duck, small_chunks):
     assert assert_same(both, duck, FORWARD_LABEL_300_SQL, key=["symbol", "ts"]) > 0
 
 
-def test_paths_with_small_chunks_match_sql(spark, bars, duck, small_chunks):
-    got = with_paths(bars.select("symbol", "ts", "high", "low", "close"), 24).select(
+@pytest.mark.parametrize("block", [24, 100, 240])
+def test_paths_with_small_chunks_match_sql(spark, bars, duck, small_chunks, monkeypatch, block):
+    monkeypatch.setattr(outcomes, "PATH_BLOCK_BARS", block)
+    got = outcomes.entries_on_paths(bars, bars.select("symbol", "ts"), 24).select(
         "symbol", "ts", "pos", "last_pos",
         # the last bar's close and time are only defined for paths cut short by the series end
         F.when(F.size("path") < 24, F.col("last_close")).alias("last_close"),
