@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.words import BASE, hash_words, mix, text_blocks
@@ -30,6 +30,8 @@ MARKING_BYTES = 1 << 21
 SAMPLED = 64
 OFFSET_BITS = np.uint64(63)
 ROWS_SCHEMA = "meeting long, doc_id long, start long, windows long, hashes array<long>"
+#: Low bits of ``start`` that hold the place in a text; the bits above tell texts with one ``doc_id`` apart.
+PLACE_BITS = 32
 
 
 def word_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
@@ -67,7 +69,18 @@ def _spans(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(start)))
 
 
-def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int, marker: int, same_document: bool,
+def text_key(text: Column) -> Column:
+    """31 bits of a text's hash, above the place bits."""
+    return F.shiftleft(F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND((1 << 31) - 1), PLACE_BITS)
+
+
+def _later(owner: np.ndarray, start: np.ndarray, earliest: np.ndarray, same_document: bool) -> np.ndarray:
+    """Which windows come after the earliest equal one.  Equal rows hold the same windows, not each other's copies."""
+    later = owner > owner[earliest]
+    return later | (owner == owner[earliest]) & (start > start[earliest]) if same_document else later
+
+
+def _marked_rows(block: tuple, ids: np.ndarray, keys: np.ndarray, tokenize: Callable, width: int, marker: int, same_document: bool,
                  frequent: np.ndarray) -> pa.RecordBatch:
     """Runs of windows with what they meet by: the marker or, if that is ``frequent``, the window's own hash."""
     _, data, offsets = block
@@ -76,6 +89,7 @@ def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int,
     doc = np.repeat(np.arange(len(ids)), counts)
     start = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
     place = np.repeat(firsts[:-1], counts) + start
+    start += keys[doc]
     whole = rolling_hash(tokens, width)[place]
     short = rolling_hash(tokens, marker) & ~OFFSET_BITS
     reach = width - marker + 1
@@ -88,9 +102,10 @@ def _marked_rows(block: tuple, ids: np.ndarray, tokenize: Callable, width: int,
     order = np.lexsort((start, ids[doc], whole))
     head = np.ones(len(order), bool)
     head[1:] = whole[order][1:] != whole[order][:-1]
-    earliest = order[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(order) else order
+    earliest = np.zeros(len(order), np.int64)
+    earliest[order] = order[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(order) else order
     settled = np.zeros(len(order), bool)
-    settled[order] = ~head if same_document else ids[doc[order]] > ids[doc[earliest]]
+    settled[order] = _later(ids[doc], start, earliest, same_document)[order]
 
     known = np.flatnonzero(settled)
     first, length = _spans(doc[known], start[known])
@@ -128,9 +143,9 @@ def _settle(table: pa.Table, same_document: bool) -> pa.Table:
     order = np.lexsort((place, owner, hashes))
     head = np.ones(len(order), bool)
     head[1:] = hashes[order][1:] != hashes[order][:-1]
-    earliest = order[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(order) else order
-    found = order[~head] if same_document else order[owner[order] > owner[earliest]]
-    found = np.sort(found)
+    earliest = np.zeros(len(order), np.int64)
+    earliest[order] = order[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(order) else order
+    found = np.flatnonzero(_later(owner, place, earliest, same_document))
     first, length = _spans(owner[found], place[found])
     return pa.table([np.concatenate([doc[~asked], owner[found][first]]), np.concatenate([start[~asked], place[found][first]]),
                      np.concatenate([windows[~asked], length])], names=names)
@@ -144,11 +159,11 @@ def grouped_windows(docs: DataFrame, tokenize: Callable, width: int, marker: int
     def marked(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = batch.column(0).to_numpy()
+                ids, keys = (batch.column(i).to_numpy() for i in (0, 2))
                 for block in text_blocks(batch.column(1), MARKING_BYTES):
-                    own = ids[block[0] : block[0] + len(block[2]) - 1]
-                    yield _marked_rows(block, own, tokenize, width, marker, same_document, frequent)
-        return rows.mapInArrow(mark, ROWS_SCHEMA)
+                    own = slice(block[0], block[0] + len(block[2]) - 1)
+                    yield _marked_rows(block, ids[own], keys[own], tokenize, width, marker, same_document, frequent)
+        return rows.select("doc_id", "text", text_key(F.col("text"))).mapInArrow(mark, ROWS_SCHEMA)
 
     frequent = np.zeros(0, np.int64)
     if groups > 1:
@@ -166,6 +181,8 @@ def repeated_windows(docs: DataFrame, tokenize: Callable, width: int, marker: in
 
     Earlier means in a document with a smaller id or, with ``same_document``,
     also at an earlier start in the same one.  Rows without an id take no part.
+    Equal rows count as one document.  ``start`` has the text's ``text_key`` above its
+    ``PLACE_BITS``; different texts with one id follow each other in the order of that key.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     rows = grouped_windows(known, tokenize, width, marker, same_document, chars_per_group)
@@ -176,17 +193,42 @@ def repeated_windows(docs: DataFrame, tokenize: Callable, width: int, marker: in
     return rows.groupBy("group").applyInArrow(settle, "doc_id long, start long, windows long")
 
 
-def without_repeats(docs: DataFrame, tokenize: Callable, width: int, marker: int, same_document: bool,
-                    separator: bytes | None) -> DataFrame:
-    """All rows of ``docs`` with ``kept`` (the bytes left), ``n_tokens``, ``n_removed`` and ``n_spans``.
+CUT = pa.struct([("kept", pa.binary()), ("n_tokens", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+
+
+def cut_repeats(docs: DataFrame, tokenize: Callable, width: int, marker: int, same_document: bool,
+                separator: bytes | None) -> DataFrame:
+    """All rows of ``docs`` as they are, with ``_cut``: ``kept`` (the bytes left), ``n_tokens``, ``n_removed``, ``n_spans``.
 
     Every token inside a repeated window goes.  Kept tokens are joined by
     ``separator``; with None, a text that loses nothing stays as it is, and
-    only the bytes from a removed token to the next kept one are cut.
+    only the bytes from a removed token to the next kept one are cut.  Null texts
+    have no tokens; rows without an id lose nothing and take nothing from others.
+    Equal rows lose the same and each keep what is new in them.
     """
     repeats = repeated_windows(docs, tokenize, width, marker, same_document)
-    repeats = repeats.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "windows")).alias("_repeats"))
-    rows = docs.join(repeats, docs["doc_id"] == repeats["_id"], "left").drop("_id")
+    place = F.col("start").bitwiseAND((1 << PLACE_BITS) - 1).alias("start")
+    repeats = repeats.groupBy(F.col("doc_id").alias("_id"), (F.col("start") - place).alias("_key")).agg(
+        F.collect_list(F.struct(place, "windows")).alias("_repeats"))
+    same_text = (docs["doc_id"] == repeats["_id"]) & (text_key(docs["text"]) == repeats["_key"])
+    rows = docs.join(repeats, same_text, "left").drop("_id", "_key")
+
+    def cut_text(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, runs: pa.Scalar) -> dict:
+        change = np.zeros(len(starts) + 1, np.int64)
+        if runs.is_valid:
+            first, windows = (runs.values.field(n).to_numpy() for n in (0, 1))
+            np.add.at(change, first, 1)
+            np.add.at(change, first + windows + width - 1, -1)
+        gone = np.cumsum(change[:-1]) > 0
+        spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+        if separator is None:
+            loss = np.zeros(len(text) + 1, np.int64)
+            np.add.at(loss, starts[gone], 1)
+            np.add.at(loss, np.append(starts, len(text))[1:][gone], -1)
+            kept = text[np.cumsum(loss[:-1]) == 0].tobytes()
+        else:
+            kept = separator.join(text[s:e].tobytes() for s, e in zip(starts[~gone], ends[~gone], strict=True))
+        return {"kept": kept, "n_tokens": len(gone), "n_removed": int(gone.sum()), "n_spans": spans}
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, runs in columns:
@@ -194,25 +236,16 @@ def without_repeats(docs: DataFrame, tokenize: Callable, width: int, marker: int
             for at, data, offsets in text_blocks(texts):
                 _, starts, ends, firsts = tokenize(data, offsets)
                 for i, (begin, end) in enumerate(zip(firsts[:-1], firsts[1:], strict=True)):
-                    change = np.zeros(end - begin + 1, np.int64)
-                    if runs[at + i].is_valid:
-                        first, windows = (runs[at + i].values.field(n).to_numpy() for n in (0, 1))
-                        np.add.at(change, first, 1)
-                        np.add.at(change, first + windows + width - 1, -1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                    text = data[offsets[i] : offsets[i + 1]]
-                    if separator is None:
-                        loss = np.zeros(len(text) + 1, np.int64)
-                        np.add.at(loss, starts[begin:end][gone] - offsets[i], 1)
-                        stops = np.append(starts[begin:end], offsets[i + 1])[1:]
-                        np.add.at(loss, stops[gone] - offsets[i], -1)
-                        kept = text[np.cumsum(loss[:-1]) == 0].tobytes()
-                    else:
-                        kept = separator.join(data[s:e].tobytes() for s, e in zip(
-                            starts[begin:end][~gone], ends[begin:end][~gone], strict=True))
-                    results.append({"kept": kept, "n_tokens": len(gone), "n_removed": int(gone.sum()), "n_spans": spans})
-            yield pa.array(results, pa.struct([("kept", pa.binary()), ("n_tokens", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+                    results.append(cut_text(
+                        data[offsets[i] : offsets[i + 1]], starts[begin:end] - offsets[i], ends[begin:end] - offsets[i], runs[at + i]))
+            yield pa.array(results, CUT)
 
     done = F.arrow_udf(cut, "kept binary, n_tokens long, n_removed long, n_spans long")("text", "_repeats")
-    return rows.withColumn("_cut", done).select(*docs.columns, "_cut.*")
+    return rows.select(*[rows[c] for c in docs.columns], done.alias("_cut"))
+
+
+def without_repeats(docs: DataFrame, tokenize: Callable, width: int, marker: int, same_document: bool,
+                    separator: bytes | None) -> DataFrame:
+    """``cut_repeats`` with its results as columns, which replace those of ``docs`` with their names."""
+    others = [c for c in docs.columns if c not in CUT.names]
+    return cut_repeats(docs, tokenize, width, marker, same_document, separator).select(*others, "_cut.*")

@@ -77,3 +77,19 @@ def test_a_passage_in_all_documents_is_spread_over_groups(docs_of):
     assert max(sizes) < sum(sizes) / 4
     repeats = repeated_windows(docs, word_tokens, 20, 8, True, chars_per_group=50_000).collect()
     assert sorted(r["doc_id"] for r in repeats) == list(range(4000, 8000))
+
+
+def test_equal_rows_lose_only_what_repeats(docs_of):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = docs_of([text, f"{text} {text}"]).withColumn("kept", F.lit(1))
+    left = without_repeats(docs.union(docs), word_tokens, 20, 8, same_document=True, separator=b" ")
+    assert [(r["doc_id"], r["n_removed"]) for r in left.orderBy("doc_id").collect()] == [(0, 0), (0, 0), (1, 120), (1, 120)]
+
+
+@pytest.mark.parametrize("same_document, removed", [(True, {0, 30}), (False, {0})])
+def test_two_texts_with_one_id(docs_of, same_document, removed):
+    """The passage both hold goes from the second one, in the order of their keys, and only within one document's reach."""
+    shared = " ".join(f"w{i}" for i in range(30))
+    docs = docs_of([f"{shared} short", f"other words first {shared} and a much longer end"]).withColumn("doc_id", F.lit(7).cast("long"))
+    left = without_repeats(docs, word_tokens, 20, 8, same_document=same_document, separator=b" ")
+    assert {r["n_removed"] for r in left.collect()} == removed
