@@ -40,7 +40,7 @@ ALLOWED = ("mit", "apache-2", "apache-2.0", "bsd", "bsd-2-clause", "bsd-3-clause
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 BINDING = {"or": 1, "and": 2, "with": 3}
-SYMBOL = re.compile(r"[()]|[^\s()]+")
+SYMBOL = re.compile(r"[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?|\S")
 
 
 def postfix(expression: str) -> list[str]:
@@ -54,7 +54,7 @@ def postfix(expression: str) -> list[str]:
     name_expected = True
     for symbol in SYMBOL.findall(expression.lower()):
         if name_expected:
-            if symbol == "(":
+            if symbol == "(" and waiting[-1:] != ["with"]:
                 waiting.append(symbol)
                 continue
             if symbol in BINDING or not re.match(r"[a-z0-9]", symbol):
@@ -73,8 +73,8 @@ def postfix(expression: str) -> list[str]:
             name_expected = True
         else:
             break
-    if name_expected and waiting and waiting[-1] in BINDING:
-        waiting.pop()
+    while name_expected and waiting and waiting.pop() == "(":
+        pass  # brackets with nothing in them, then the operator that lacks its right side
     return output + [s for s in reversed(waiting) if s != "("]
 
 
@@ -91,9 +91,9 @@ def evaluate(expression: str, allowed: frozenset[str]) -> tuple[list[str], bool
             values.append((symbol, symbol.rstrip("+") in allowed))
             names.append(symbol)
             continue
-        (right, right_ok), (left, left_ok) = values.pop(), values.pop()
+        (_, right_ok), (left, left_ok) = values.pop(), values.pop()
         if symbol == "with":
-            names.remove(right)
+            del names[-1]
             values.append((left, left_ok))
         else:
             values.append(("", left_ok or right_ok if symbol == "or" else left_ok and right_ok))

@@ -80,7 +80,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
                 batch = whole.slice(at, 200)
                 rows = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    ids = memoryview((words.encode(text.as_py()) if text.is_valid else b"") + end)
+                    ids = memoryview((words.encode_marked(text.as_py()) if text.is_valid else b"") + end)
                     total, start, piece = len(ids) // 4, 0, 0
                     while start < total:
                         stop = start + ((total - start) % capacity or capacity)

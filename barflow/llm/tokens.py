@@ -14,6 +14,7 @@ from array import array
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
+END_OF_TEXT = "<|endoftext|>"
 WORD_START = re.compile(r" (?=\S)")
 
 
@@ -30,6 +31,7 @@ class WordEncoder(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = array("I", [len(ranks)]).tobytes()
         self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
@@ -46,6 +48,12 @@ class WordEncoder(dict):
         words = WORD_START.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
         return self.piece(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
+    def encode_marked(self, text: str) -> bytes:
+        """As ``encode``, but where ``END_OF_TEXT`` is spelled out it gets its own id, the one after all ranks."""
+        if END_OF_TEXT not in text:
+            return self.encode(text)
+        return self.end_of_text.join(self.encode(part) if part else b"" for part in text.split(END_OF_TEXT))
+
 
 _encoders: dict[str, WordEncoder] = {}
 

@@ -26,6 +26,9 @@ def test_license_expressions():
     assert licenses.evaluate("MIT AND (BSD OR GPL-2.0 WITH classpath)", allowed) == (["mit", "bsd", "gpl-2.0"], True)
     assert licenses.evaluate("BSD AND MIT OR", allowed) == (["bsd", "mit"], False)
     assert licenses.evaluate("*/", allowed) == ([], None)
+    assert licenses.evaluate("MIT AND (", allowed) == licenses.evaluate("MIT WITH (A OR B)", allowed) == (["mit"], True)
+    assert licenses.evaluate("MIT, see file.", allowed) == licenses.evaluate("MIT OR (", allowed) == (["mit"], True)
+    assert licenses.evaluate("GPL-2.0 OR A WITH GPL-2.0", allowed) == (["gpl-2.0", "a"], False)
 
 
 def test_packing_keeps_every_token(docs_of):
