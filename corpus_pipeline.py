@@ -16,7 +16,7 @@ from barflow.llm.near_duplicates import near_duplicate_groups
 from barflow.llm.packing import pack_documents
 from barflow.llm.quality import score_quality, train_on_labels
 from barflow.llm.queries import read, token_ranks
-from barflow.llm.repeats import without_repeats, word_tokens
+from barflow.llm.repeats import cut_repeats, word_tokens
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +33,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 20-word passages that occur earlier; a document that loses all its words goes."""
-    left = without_repeats(docs, word_tokens, 20, 8, same_document=True, separator=None)
-    left = left.where("n_removed = 0 or n_removed < n_tokens")
-    text = F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("text"))
+    left = cut_repeats(docs, word_tokens, 20, 8, same_document=True, separator=None)
+    left = left.where("_cut.n_removed = 0 or _cut.n_removed < _cut.n_tokens")
+    text = F.when(F.col("_cut.n_removed") > 0, F.decode("_cut.kept", "UTF-8")).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
