@@ -31,11 +31,10 @@ SENTENCES = (rf"(?s).{{0,{PIECE_CHARS - 2}}}?(?:\n|[.!?]\s|[\u3002\uff01\uff1f])
              rf"|.{{0,{PIECE_CHARS - 4}}}?[02468bdfhjlnprtvxzBDFHJLNPRTVXZ]{{4}}|.{{1,{PIECE_CHARS}}}")
 WORDS = r"\S{1,8}\s?|\s"
 ROWS, ROW_CELLS = 4, 8
-CELLS = ROWS * ROW_CELLS
 #: Rows looked at while peeling; each of the four comes up four times.
 TURNS = 4 * ROWS
 #: Digests that a part of 32 cells should hold on each retry; fewer means a larger sketch.
-LOADS = (12, 6, 3)
+LOADS = (12, 3)
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -59,17 +58,23 @@ def piece_digests(text: Column, pieces: str = SENTENCES) -> Column:
     return F.array_distinct(F.transform(pieces, digest))
 
 
-def _falls_in(digest: Column, cell: Column) -> Column:
-    row, place = F.shiftright(cell, 3), cell.bitwiseAND(ROW_CELLS - 1)
-    return F.call_function("shiftrightunsigned", digest, row * 3 + 20).bitwiseAND(ROW_CELLS - 1) == place
+def cell_marks() -> Column:
+    """For each cell the three bits of a digest that name a place in its row (``mask``), and what they are there (``bits``)."""
+    places = [(3 * row + 20, place) for row in range(ROWS) for place in range(ROW_CELLS)]
+    return F.array(*[F.struct(F.lit(7 << shift).cast("long").alias("mask"), F.lit(place << shift).cast("long").alias("bits"))
+                     for shift, place in places])
+
+
+def _falls_in(digest: Column, mark: Column) -> Column:
+    return digest.bitwiseAND(mark["mask"]) == mark["bits"]
 
 
 def sketch(digests: Column) -> Column:
     """The sketch's cells, each with the count ``n`` and the xor ``x`` of its digests."""
-    def cell(number: Column) -> Column:
-        return _with(F.filter(digests, lambda d: _falls_in(d, number)), lambda held: F.struct(
+    def cell(mark: Column) -> Column:
+        return _with(F.filter(digests, lambda d: _falls_in(d, mark)), lambda held: F.struct(
             F.size(held).alias("n"), F.aggregate(held, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d)).alias("x")))
-    return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), cell)
+    return F.transform(cell_marks(), cell)
 
 
 def subtract(left: Column, right: Column) -> Column:
@@ -88,11 +93,11 @@ def peel(cells: Column) -> Column:
         return (F.abs(cell["n"]) == 1) & (cell["x"].bitwiseAND(0xFFFF) == _check(cell["x"]))
 
     def without(state: Column, found: Column) -> Column:
-        def clear(cell: Column, number: Column) -> Column:
-            return F.aggregate(found, cell, lambda c, f: F.when(_falls_in(f["x"], number), F.struct(
+        def clear(cell: Column, mark: Column) -> Column:
+            return F.aggregate(found, cell, lambda c, f: F.when(_falls_in(f["x"], mark), F.struct(
                 (c["n"] - f["n"]).alias("n"), c["x"].bitwiseXOR(f["x"]).alias("x"))).otherwise(c))
         return F.when(F.size(found) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], clear).alias("cells"),
+            F.zip_with(state["cells"], cell_marks(), clear).alias("cells"),
             F.concat(state["digests"], F.transform(found, lambda f: f["x"])).alias("digests")))
 
     def take_row(state: Column, turn: Column) -> Column:
@@ -104,25 +109,48 @@ def peel(cells: Column) -> Column:
         F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)), end["digests"]))
 
 
-def differing_digests(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
-    """The digests that only one of two texts has, from the smallest sketches that can tell.
+def in_parts(digests: Column, parts: Column) -> Column:
+    """Digests dealt to ``parts`` equal ranges of the numbers they can be.
 
-    A larger sketch is a number of parts of 32 cells, and a digest's upper
-    bits name its part.  Texts that defeat every size are compared digest by digest.
+    The lowest number of each range is sorted in with the digests, so a range is what stands between two of them.
     """
-    def attempt(load: int) -> Column:
-        def solve(parts: Column) -> Column:
-            def part_of(digests: Column, part: Column) -> Column:
-                return F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 33), parts) == part)
+    def lowest(part: Column) -> Column:
+        return F.shiftleft(F.ceil(part * (1 << 31) / parts).cast("long") - (1 << 30), 33)
+
+    numbers = F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)
+    ordered = F.array_sort(F.concat(digests, F.transform(numbers, lowest)))
+
+    def cut(ordered: Column) -> Column:
+        ends = F.concat(F.transform(numbers, lambda part: F.array_position(ordered, lowest(part))), F.array((F.size(ordered) + 1).cast("long")))
+        return _with(ends, lambda at: F.transform(numbers, lambda part: F.slice(
+            ordered, (F.get(at, part.cast("int")) + 1).cast("int"),
+            (F.get(at, part.cast("int") + 1) - F.get(at, part.cast("int")) - 1).cast("int"))))
+
+    return _with(ordered, cut)
+
 
-            solved = F.transform(F.sequence(F.lit(0), parts - 1), lambda part: peel(subtract(
-                *[_with(part_of(side, part), sketch) for side in (left, right)])))
-            return _with(solved, lambda s: F.when(~F.exists(s, lambda part: part.isNull()), F.flatten(s)))
+def _differing(left: Column, right: Column, loads: tuple[int, ...]) -> Column:
+    """The digests that only one side has, from parts with ``loads[0]`` digests; parts that fail are split further."""
+    def solve(parts: Column) -> Column:
+        pairs = F.arrays_zip(in_parts(left, parts).alias("l"), in_parts(right, parts).alias("r"))
 
-        return _with(F.ceil((F.size(left) + F.size(right)) / load).cast("int"), solve)
+        def one(pair: Column) -> Column:
+            l, r = pair["l"], pair["r"]
+            directly = F.concat(F.array_except(l, r), F.array_except(r, l))
+            return F.coalesce(peel(subtract(sketch(l), sketch(r))), _differing(l, r, loads[1:]) if loads[1:] else directly)
 
-    directly = F.concat(F.array_except(left, right), F.array_except(right, left))
-    return F.coalesce(peel(subtract(left_sketch, right_sketch)), *[attempt(load) for load in LOADS], directly)
+        return F.flatten(F.transform(pairs, one))
+
+    return _with(F.ceil((F.size(left) + F.size(right)) / loads[0]).cast("int"), solve)
+
+
+def differing_digests(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
+    """The digests that only one of two texts has, from the smallest sketches that can tell.
+
+    A larger sketch is a number of parts of 32 cells, each for one range of digests.  Only parts that
+    hold too many differences are made larger again; what defeats every size is compared digest by digest.
+    """
+    return F.coalesce(peel(subtract(left_sketch, right_sketch)), _differing(left, right, LOADS))
 
 
 def likeness(left: str, right: str) -> Column:
