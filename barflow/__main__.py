@@ -11,7 +11,7 @@ import inspect
 import sys
 
 from barflow import jobs
-from barflow.plans import promotion, training
+from barflow.plans import model_signals, monitor_loop, promotion, training
 from barflow.streaming import candles as streams
 
 
@@ -19,7 +19,7 @@ def available_jobs() -> dict:
     """Job name -> callable taking ``(spark, data_dir)``."""
     found = {name: fn for name, fn in vars(jobs).items()
              if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")}
-    for module in (training, promotion, streams):
+    for module in (training, promotion, model_signals, monitor_loop, streams):
         for name, fn in vars(module).items():
             if name.startswith("run_") and inspect.isfunction(fn):
                 found[name[len("run_"):]] = fn
