@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from barflow.functions import utc_date
 from barflow.operators.frames import with_one_row
+from barflow.operators.minute_sets import without_stored_keys
 from barflow.session import new_work_path
 from barflow.sources.candles import CANDLE_COLUMNS, latest_candles, validate_candles
 from barflow.sources.exchange import decode_klines, parsed_pages
@@ -100,12 +101,6 @@ def backfill_rows(pages: DataFrame, market: str = "spot", interval: str = "1m")
     )
 
 
-def insert_ignore(store: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Rows of ``new_rows`` whose key no stored row holds; stored rows never change."""
-    keys = store.select("symbol", "timestamp")
-    return new_rows.join(keys, ["symbol", "timestamp"], "left_anti")
-
-
 def run_ingest_insert_ignore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill job: appends new 1-minute spot candles and writes a small report.
 
@@ -116,7 +111,9 @@ def run_ingest_insert_ignore(spark: SparkSession, data_dir: str, output_dir: str
     out = output_dir or new_work_path(spark, "backfill")
     appended = f"{out}/appended"
     store = t.candles_1m.select("symbol", "timestamp").unionByName(read_store(spark, appended).select("symbol", "timestamp"))
-    inserted = insert_ignore(store, backfill_rows(t.exchange_pages))
+    decoded = f"{out}/decoded"
+    write_parquet(backfill_rows(t.exchange_pages), decoded)
+    inserted = without_stored_keys(spark.read.schema(CANDLE_SCHEMA).parquet(decoded), store)
     staged = f"{out}/staged"
     write_parquet(inserted, staged)
     batch = spark.read.schema(CANDLE_SCHEMA).parquet(staged)

@@ -1,8 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators.minute_sets import without_stored_keys
 from barflow.plans import ingest
 from barflow.sources.candles import CANDLE_COLUMNS
 from barflow.sources.tables import CANDLE_SCHEMA, Tables
@@ -43,7 +45,7 @@ def test_first_wins_versus_last_wins(spark):
         [("K", 0, 2.0, 2.0, 2.0, 2.0, 1.0, dt.datetime(2025, 1, 2)), ("K", 0, 3.0, 3.0, 3.0, 3.0, 1.0, dt.datetime(2025, 1, 3))],
         CANDLE_SCHEMA,
     )
-    assert ingest.insert_ignore(stored, arriving).count() == 0
+    assert without_stored_keys(arriving, stored).count() == 0
     from barflow.sources.candles import latest_candles
 
     assert latest_candles(stored.unionByName(arriving)).first().close == 3.0
@@ -64,3 +66,16 @@ def test_backfill_ranges(t, duck):
     got = ingest.backfill_ranges(t)
     assert assert_same(got, duck, ingest.BACKFILL_RANGES_SQL, key=["symbol", "range_no"]) > 0
     assert got.where(F.col("range_end") <= F.col("range_start")).count() == 0
+
+
+def test_stored_minutes_are_known_exactly(spark):
+    """Keys made up around the edges of spans, before 1970, off the minute, repeated and null, against plain sets."""
+    rnd = random.Random(8)
+    minutes = [m for edge in (0, 32_768, 65_536, -32_768, 29_000_000) for m in range(edge - 20, edge + 20)]
+    def keys(count):
+        return [(rnd.choice(["A", "B", "C"]), rnd.choice(minutes) * 60_000 + rnd.choice([0, 0, 0, 7])) for _ in range(count)]
+    stored, asked = keys(400), [*keys(400), (None, 0), ("A", None)]
+    schema = "symbol string, timestamp long"
+    left = without_stored_keys(spark.createDataFrame(asked, schema), spark.createDataFrame(stored, schema))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(str(k) for k in asked if k not in set(stored))
+    assert without_stored_keys(spark.createDataFrame([], schema), spark.createDataFrame(stored, schema)).count() == 0
