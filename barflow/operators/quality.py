@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions import round_half_away
+from barflow.operators.universe import key_extents
 
 MS_PER_DAY = 86_400_000.0
 
@@ -26,21 +27,17 @@ def table_profile(candles: DataFrame) -> DataFrame:
     )
 
 
-def coverage_audit(candles: DataFrame, expected_bars: int = 259_200, min_rows: int = 10_000,
-                   ready_rows: int = 500_000) -> DataFrame:
+def audit_extents(extents: DataFrame, expected_bars: int = 259_200, min_rows: int = 10_000,
+                  ready_rows: int = 500_000) -> DataFrame:
     """Per-symbol coverage of distinct keys against the expected bar count, plus a table row.
 
-    The table row has a null symbol and is aggregated from the per-symbol
-    rows, so the keys are de-duplicated only once.
+    ``extents`` are those of ``universe.key_extents``.  The table row has a null
+    symbol and is aggregated from them, so the keys are de-duplicated only once.
     """
-    keys = candles.select("symbol", "timestamp").distinct()
-    per_symbol = keys.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
-    )
     def days():
         return round_half_away((F.col("hi") - F.col("lo")) / F.lit(MS_PER_DAY), 1)
 
-    symbols = per_symbol.select(
+    symbols = extents.select(
         "symbol",
         F.col("rows").cast("bigint").alias("rows"),
         F.timestamp_millis("lo").alias("first_ts"),
@@ -49,7 +46,7 @@ def coverage_audit(candles: DataFrame, expected_bars: int = 259_200, min_rows: i
         round_half_away(F.lit(100.0) * F.col("rows") / F.lit(float(expected_bars)), 2).alias("coverage_pct"),
         (F.col("rows") < min_rows).alias("insufficient"),
     )
-    total = per_symbol.agg(F.sum("rows").alias("rows"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).where(
+    total = extents.agg(F.sum("rows").alias("rows"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).where(
         F.col("rows").isNotNull()
     ).select(
         F.lit(None).cast("string").alias("symbol"),
@@ -63,6 +60,11 @@ def coverage_audit(candles: DataFrame, expected_bars: int = 259_200, min_rows: i
     return symbols.unionByName(total)
 
 
+def coverage_audit(candles: DataFrame, **limits: int) -> DataFrame:
+    """``audit_extents`` of raw candles."""
+    return audit_extents(key_extents(candles), **limits)
+
+
 # Reference SQL (DuckDB).
 TABLE_PROFILE_SQL = """
 SELECT count(*) AS total_rows, count(DISTINCT symbol) AS distinct_symbols,

@@ -33,18 +33,21 @@ def missing_symbols(buckets: DataFrame, candles: DataFrame) -> DataFrame:
     return no_data.unionByName(no_bucket)
 
 
-def feed_status(bars: DataFrame, universe: DataFrame, now: Column, min_bars: int = 101,
-                max_age_hours: float = 3.0) -> DataFrame:
-    """Per universe symbol: bar count, latest bar, age in hours and status.
+def bar_feeds(bars: DataFrame) -> DataFrame:
+    """Per symbol the number of bars, and the time and close of the latest one: ``symbol, bars, latest_ts, close``."""
+    return bars.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"), F.max("ts").alias("latest_ts"), F.max_by("close", "ts").alias("close"))
+
+
+def classify_feeds(feeds: DataFrame, universe: DataFrame, now: Column, min_bars: int = 101,
+                   max_age_hours: float = 3.0) -> DataFrame:
+    """Per universe symbol: bar count, latest bar, age in hours and status, from its ``bar_feeds`` row.
 
     ``missing`` without bars, ``short`` under ``min_bars``, ``stale`` when the
     latest bar is older than ``max_age_hours`` (exactly that old is ok), else ``ok``.
     """
-    per_symbol = bars.where(F.col("ts") <= now).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("bars"), F.max("ts").alias("latest_ts")
-    )
     age = (F.unix_micros(now) - F.unix_micros(F.col("latest_ts"))) / F.lit(3_600_000_000.0)
-    out = universe.select("symbol").distinct().join(per_symbol, "symbol", "left").select(
+    out = universe.select("symbol").distinct().join(feeds, "symbol", "left").select(
         "symbol",
         F.coalesce(F.col("bars"), F.lit(0)).cast("bigint").alias("bars"),
         "latest_ts",
@@ -59,21 +62,34 @@ def feed_status(bars: DataFrame, universe: DataFrame, now: Column, min_bars: int
     return out.withColumn("status", status)
 
 
-def symbol_extent(candles: DataFrame, buckets: DataFrame) -> DataFrame:
-    """First and last stored candle and distinct key count per configured or traded symbol."""
-    keys = candles.select("symbol", "timestamp").distinct()
-    per_symbol = keys.groupBy("symbol").agg(
-        F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.count(F.lit(1)).alias("row_count")
-    )
-    universe = buckets.select("symbol").unionByName(candles.select("symbol")).distinct()
-    return universe.join(per_symbol, "symbol", "left").select(
+def feed_status(bars: DataFrame, universe: DataFrame, now: Column, min_bars: int = 101,
+                max_age_hours: float = 3.0) -> DataFrame:
+    """``classify_feeds`` for the bars up to ``now``."""
+    return classify_feeds(bar_feeds(bars.where(F.col("ts") <= now)), universe, now, min_bars, max_age_hours)
+
+
+def key_extents(candles: DataFrame) -> DataFrame:
+    """Per symbol the number of distinct candle times, the first and the last: ``symbol, rows, lo, hi``."""
+    return candles.select("symbol", "timestamp").distinct().groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+
+
+def universe_extents(extents: DataFrame, buckets: DataFrame) -> DataFrame:
+    """First and last stored candle and distinct key count per configured or traded symbol, from ``key_extents`` rows."""
+    universe = buckets.select("symbol").unionByName(extents.select("symbol")).distinct()
+    return universe.join(extents, "symbol", "left").select(
         "symbol",
         F.timestamp_millis("lo").alias("first_ts"),
         F.timestamp_millis("hi").alias("last_ts"),
-        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("row_count"),
     )
 
 
+def symbol_extent(candles: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``universe_extents`` of raw candles."""
+    return universe_extents(key_extents(candles), buckets)
+
+
 # Reference SQL (DuckDB).
 MISSING_SYMBOLS_SQL = """
 SELECT symbol, 'no_data' AS problem FROM (SELECT DISTINCT symbol FROM bucket_map)

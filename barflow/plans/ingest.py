@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from barflow.functions import utc_date
 from barflow.operators.frames import with_one_row
 from barflow.operators.minute_sets import without_stored_keys
+from barflow.plans.day_summaries import write_days
 from barflow.session import new_work_path
 from barflow.sources.candles import CANDLE_COLUMNS, latest_candles, validate_candles
 from barflow.sources.exchange import decode_klines, parsed_pages
@@ -41,11 +42,12 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_candles(spark: SparkSession, store_path: str, rows: DataFrame, quarantine_path: str | None = None,
-                   staging_path: str | None = None) -> DataFrame:
+                   staging_path: str | None = None, days_path: str | None = None, bar_sec: int = 300) -> DataFrame:
     """Merge ``rows`` into the store so that the latest arrival of each key wins.
 
     Rows with a null price or volume, or high below low, are still merged
     (validation is its own step) but are also appended to ``quarantine_path``.
+    The store's summary per day, if ``days_path`` names it, is brought up to date.
     Returns the touched dates.  Merging the same rows again changes nothing.
     """
     incoming = with_date(rows.select(*CANDLE_COLUMNS))
@@ -60,10 +62,12 @@ def upsert_candles(spark: SparkSession, store_path: str, rows: DataFrame, quaran
     existing = read_store(spark, store_path).where(F.col("date").isin(touched))
     merged = with_date(latest_candles(existing.drop("date").unionByName(incoming.drop("date"))))
     staging = staging_path or new_work_path(spark, "staged-candles")
-    write_parquet(merged, staging, partition_by=["date"])
+    write_parquet(merged.hint("rebalance", F.col("date")), staging, partition_by=["date"])  # few files a date
     staged = spark.read.schema(STORE_SCHEMA).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(store_path))
+    if days_path:
+        write_days(staged, days_path, bar_sec)
     if staging_path is None:
         remove_path(spark, staging)
     return spark.createDataFrame([(d,) for d in touched], "date date")

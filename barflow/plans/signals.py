@@ -20,7 +20,7 @@ from barflow.operators.bars import BARS_300_SQL
 from barflow.operators.features import FEATURES_300_SQL
 from barflow.operators.frames import with_one_row
 from barflow.operators.ranking import rank_in_groups
-from barflow.operators.universe import feed_status, filter_universe
+from barflow.operators.universe import bar_feeds, classify_feeds, filter_universe
 from barflow.plans.common import candle_bars, greatest_candle_time, latest_version
 from barflow.session import new_work_path
 from barflow.sources.sinks import append_json_lines, write_json_document, write_parquet
@@ -61,11 +61,15 @@ def bracket_prices(tables: Tables, profile: str = "standard", bar_sec: int = 300
 
 
 class SignalRun:
-    """One live run: universe, feed status, candidates and kept signals."""
+    """One live run: universe, feed status, candidates and kept signals.
+
+    ``feeds`` may give each symbol's bar count and latest bar at ``now`` (as ``bar_feeds`` does), so that no bars are read.
+    """
 
     def __init__(self, tables: Tables, now: Column | None = None, version: str | None = None, buckets="all",
                  percentile: float = 99.0, min_proba: float = 0.25, profile: str = "standard",
-                 min_bars: int = 101, max_age_hours: float = 3.0, bar_sec: int = 300, bars: DataFrame | None = None):
+                 min_bars: int = 101, max_age_hours: float = 3.0, bar_sec: int = 300, bars: DataFrame | None = None,
+                 feeds: DataFrame | None = None):
         self.tables = tables
         self.now = now if now is not None else default_now(tables)
         self.version = version or latest_version(tables.model_scores)
@@ -74,7 +78,8 @@ class SignalRun:
         self.buckets = buckets
         self.universe = filter_universe(tables.bucket_map, buckets, check=False)
         self.bars = (bars if bars is not None else candle_bars(tables, bar_sec)).where(F.col("ts") <= self.now)
-        self.status = feed_status(self.bars, self.universe, self.now, min_bars, max_age_hours)
+        self.feeds = feeds if feeds is not None else bar_feeds(self.bars)
+        self.status = classify_feeds(self.feeds, self.universe, self.now, min_bars, max_age_hours)
         self.levels = risk_levels(tables, profile)
 
     def scored_latest(self) -> DataFrame:
@@ -83,9 +88,8 @@ class SignalRun:
         scores = self.tables.model_scores.where(F.col("model_version") == F.lit(self.version)).select(
             "symbol", "ts", "proba"
         ).distinct()
-        latest = ok.join(scores, ["symbol", "ts"], "inner")
-        bars = self.bars.select("symbol", "ts", "close")
-        return latest.join(bars, ["symbol", "ts"], "inner").join(self.universe, "symbol", "inner")
+        closes = self.feeds.select("symbol", "close")
+        return ok.join(scores, ["symbol", "ts"], "inner").join(closes, "symbol", "inner").join(self.universe, "symbol", "inner")
 
     def signals(self) -> DataFrame:
         above = self.scored_latest().where(F.col("proba") >= F.lit(self.min_proba))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import utc_date
 from barflow.operators.bars import BAR_COLUMNS, resample_ohlcv
+from barflow.plans.day_summaries import ensure_days, read_days, stored_feeds
 from barflow.plans.ingest import read_store, remove_path, upsert_candles
 from barflow.plans.signals import SIGNAL_COLUMNS, SignalRun
 from barflow.session import new_work_path
@@ -48,7 +49,7 @@ def refresh_bars(spark: SparkSession, store_path: str, bars_path: str, dates: li
     candles = read_store(spark, store_path).where(F.col("date").isin(dates)).drop("date")
     bars = resample_ohlcv(candles, bar_sec).withColumn("date", utc_date(F.col("ts")))
     staging = new_work_path(spark, "staged-bars")
-    write_parquet(bars, staging, partition_by=["date"])
+    write_parquet(bars.hint("rebalance", F.col("date")), staging, partition_by=["date"])
     (spark.read.schema(BAR_SCHEMA).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(bars_path))
     remove_path(spark, staging)
@@ -90,22 +91,27 @@ def stream_bars(spark: SparkSession, source: DataFrame, store_path: str, bars_pa
 
 
 def stream_signals(spark: SparkSession, source: DataFrame, tables: Tables, store_path: str, bars_path: str,
-                   signals_path: str, checkpoint: str, bar_sec: int = 300, **signal_params) -> None:
+                   signals_path: str, checkpoint: str, bar_sec: int = 300, days_path: str | None = None, **signal_params) -> None:
     """Re-scores after every batch with ``now`` = the greatest candle time seen plus one minute.
 
-    The signal table is overwritten as a whole each batch, so replays never
-    duplicate signals; the ranking spans all symbols because live selection
-    keeps a share of all candidates.
+    A batch reads the stored candles of the dates it touches and nothing older:
+    how many bars each symbol has, and its latest one, come from the store's summary
+    per day in ``days_path`` (by default beside the store).  The signal table is
+    overwritten as a whole each batch, so replays never duplicate signals; the
+    ranking spans all symbols because live selection keeps a share of all candidates.
     """
+    days_path = days_path or f"{store_path.rstrip('/')}-days"
+    ensure_days(read_store(spark, store_path), days_path, bar_sec)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = [r["date"] for r in upsert_candles(spark, store_path, batch).collect()]
+        touched = [r["date"] for r in upsert_candles(spark, store_path, batch, days_path=days_path, bar_sec=bar_sec).collect()]
         refresh_bars(spark, store_path, bars_path, touched, bar_sec)
-        latest = read_store(spark, store_path).agg(F.max("timestamp")).first()[0]
+        days = read_days(spark, days_path)
+        latest = days.agg(F.max("last_ms")).first()[0]
         if latest is None:
             return
         now = F.timestamp_millis(F.lit(int(latest) + 60_000))
-        run = SignalRun(tables, now=now, bars=read_bars(spark, bars_path), bar_sec=bar_sec, **signal_params)
+        run = SignalRun(tables, now=now, feeds=stored_feeds(days), bar_sec=bar_sec, **signal_params)
         write_parquet(run.signals(), signals_path)
 
     _run(source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -5,7 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.minute_sets import without_stored_keys
+from barflow.operators.quality import COVERAGE_AUDIT_SQL, audit_extents
+from barflow.operators.universe import SYMBOL_EXTENT_SQL, classify_feeds, universe_extents
 from barflow.plans import ingest
+from barflow.plans.day_summaries import ensure_days, read_days, stored_extents, stored_feeds
+from barflow.plans.signals import FEED_STATUS_SQL, default_now
 from barflow.sources.candles import CANDLE_COLUMNS
 from barflow.sources.tables import CANDLE_SCHEMA, Tables
 from tests.compare import assert_same
@@ -26,6 +30,20 @@ def test_upsert_matches_sql_and_is_idempotent(spark, t, duck, tmp_path):
     assert assert_same(again, duck, ingest.UPSERT_CANDLES_SQL, key=["symbol", "timestamp"]) > 0
 
 
+def test_summary_kept_by_upserts_equals_a_full_scan(spark, t, duck, tmp_path):
+    """Candles arrive in three lots, some of them late or again; the first lot's store had no summary yet."""
+    store, days_path = str(tmp_path / "store"), str(tmp_path / "days")
+    lot = F.pmod(F.xxhash64("symbol", "timestamp", "created_at"), F.lit(3))
+    ingest.upsert_candles(spark, store, t.candles_1m.where(lot == 0))
+    ensure_days(ingest.read_store(spark, store), days_path)
+    for part in (1, 2, 0):
+        ingest.upsert_candles(spark, store, t.candles_1m.where(lot == part), days_path=days_path)
+    days = read_days(spark, days_path)
+    assert assert_same(universe_extents(stored_extents(days), t.bucket_map), duck, SYMBOL_EXTENT_SQL, key=["symbol"]) > 0
+    assert assert_same(audit_extents(stored_extents(days)), duck, COVERAGE_AUDIT_SQL, key=["symbol"]) > 0
+    assert assert_same(classify_feeds(stored_feeds(days), t.bucket_map, default_now(t)), duck, FEED_STATUS_SQL, key=["symbol"]) > 0
+
+
 def test_upsert_rewrites_only_touched_dates(spark, tmp_path):
     store = str(tmp_path / "store")
     day = 86_400_000
