@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a session and the folder of stored tables.
 
 These are the entry points a scheduler or notebook calls.  Each reads the
-stored tables it needs, runs one plan with its default parameters and
-returns the result as a DataFrame; jobs whose result is a deliverable
-(reports, ledgers, stores, logs) also write it under the session's shared
-work folder and return what was written.
+stored tables it needs, runs one plan and returns the result as a DataFrame.
+``settings`` are the keyword arguments of that plan, with its defaults.  Jobs
+whose result is a deliverable (reports, ledgers, stores, logs) also write it
+under the session's shared work folder and return what was written.
 """
 
 from __future__ import annotations
@@ -36,12 +36,12 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 # Backtest -------------------------------------------------------------------
 
-def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.run_backtest_report(spark, data_dir)
+def backtest_report(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return bt.run_backtest_report(spark, data_dir, **settings)
 
 
-def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.trade_ledger(bt.BacktestInputs(_t(spark, data_dir)))
+def trade_ledger(spark: SparkSession, data_dir: str, version: str | None = None, **settings) -> DataFrame:
+    return bt.trade_ledger(bt.BacktestInputs(_t(spark, data_dir), version), **settings)
 
 
 def live_replay(spark: SparkSession, data_dir: str, version: str | None = None, ledger_path: str | None = None) -> DataFrame:
@@ -49,32 +49,32 @@ def live_replay(spark: SparkSession, data_dir: str, version: str | None = None,
     return bt.live_replay(bt.BacktestInputs(_t(spark, data_dir), version), ledger_path or new_work_path(spark, "live-replay"))
 
 
-def barrier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.entry_outcomes(bt.BacktestInputs(_t(spark, data_dir)))
+def barrier_outcomes(spark: SparkSession, data_dir: str, version: str | None = None, **settings) -> DataFrame:
+    return bt.entry_outcomes(bt.BacktestInputs(_t(spark, data_dir), version), **settings)
 
 
-def non_overlapping_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_overlapping_trades(spark: SparkSession, data_dir: str, version: str | None = None, **settings) -> DataFrame:
     from barflow.operators.outcomes import HORIZON_BARS
     from barflow.operators.outcomes import non_overlapping_trades as chain
 
-    outcomes = bt.entry_outcomes(bt.BacktestInputs(_t(spark, data_dir)))
+    outcomes = bt.entry_outcomes(bt.BacktestInputs(_t(spark, data_dir), version), **settings)
     return chain(outcomes, max_span=HORIZON_BARS).select("symbol", "seq", "entry_ts", "exit_ts", "reason", "net_pct")
 
 
-def top_percentile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.top_percentile_daily(bt.BacktestInputs(_t(spark, data_dir)))
+def top_percentile_daily(spark: SparkSession, data_dir: str, version: str | None = None, **settings) -> DataFrame:
+    return bt.top_percentile_daily(bt.BacktestInputs(_t(spark, data_dir), version), **settings)
 
 
-def percentile_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.percentile_sweep(bt.BacktestInputs(_t(spark, data_dir)))
+def percentile_sweep(spark: SparkSession, data_dir: str, version: str | None = None, **settings) -> DataFrame:
+    return bt.percentile_sweep(bt.BacktestInputs(_t(spark, data_dir), version), **settings)
 
 
 def distinct_selected_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.distinct_selected_symbols(bt.BacktestInputs(_t(spark, data_dir)))
 
 
-def trade_stats_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.symbol_trade_stats(bt.BacktestInputs(_t(spark, data_dir)))
+def trade_stats_by_symbol(spark: SparkSession, data_dir: str, version: str | None = None, **settings) -> DataFrame:
+    return bt.symbol_trade_stats(bt.BacktestInputs(_t(spark, data_dir), version), **settings)
 
 
 def trade_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +83,16 @@ def trade_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Bars and features -----------------------------------------------------------
 
-def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return candle_bars(_t(spark, data_dir), 300)
+def resample_ohlcv(spark: SparkSession, data_dir: str, bar_sec: int = 300) -> DataFrame:
+    return candle_bars(_t(spark, data_dir), bar_sec)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_features(candle_bars(_t(spark, data_dir), 300), 300)
+def _features(spark: SparkSession, data_dir: str, bar_sec: int = 300) -> DataFrame:
+    return feat.build_features(candle_bars(_t(spark, data_dir), bar_sec), bar_sec)
 
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir)
+def build_features(spark: SparkSession, data_dir: str, bar_sec: int = 300) -> DataFrame:
+    return _features(spark, data_dir, bar_sec)
 
 
 def lagged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,38 +119,38 @@ def price_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.price_structure(candle_bars(_t(spark, data_dir))).select("symbol", "ts", "hl_spread", "bar_return")
 
 
-def forward_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_bars(candle_bars(_t(spark, data_dir))).select("symbol", "ts", "target")
+def forward_label(spark: SparkSession, data_dir: str, bar_sec: int = 300, threshold: float = 0.005) -> DataFrame:
+    return label_bars(candle_bars(_t(spark, data_dir), bar_sec), bar_sec, threshold).select("symbol", "ts", "target")
 
 
-def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.latest_bar(_features(spark, data_dir))
+def latest_bar(spark: SparkSession, data_dir: str, bar_sec: int = 300) -> DataFrame:
+    return sg.latest_bar(_features(spark, data_dir, bar_sec))
 
 
 # Training sets ------------------------------------------------------------------
 
-def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.dataset_profile(ds.LabelledRows(_t(spark, data_dir)))
+def dataset_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return ds.dataset_profile(ds.LabelledRows(_t(spark, data_dir), **settings))
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.holdout_split(ds.LabelledRows(_t(spark, data_dir)).keys())
+def holdout_split(spark: SparkSession, data_dir: str, frac: float = 0.8, **settings) -> DataFrame:
+    return ds.holdout_split(ds.LabelledRows(_t(spark, data_dir), **settings).keys(), frac)
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.walk_forward_folds(ds.LabelledRows(_t(spark, data_dir)).keys()).select("fold", "symbol", "ts", "role")
+def walk_forward_folds(spark: SparkSession, data_dir: str, k: int = 5, **settings) -> DataFrame:
+    return ds.walk_forward_folds(ds.LabelledRows(_t(spark, data_dir), **settings).keys(), k).select("fold", "symbol", "ts", "role")
 
 
-def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.split_by_date(_t(spark, data_dir)).select("symbol", "ts", "split")
+def split_by_date(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return ds.split_by_date(_t(spark, data_dir), **settings).select("symbol", "ts", "split")
 
 
-def write_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.write_holdout(spark, _t(spark, data_dir))
+def write_holdout(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return ds.write_holdout(spark, _t(spark, data_dir), **settings)
 
 
-def semi_join_training_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.semi_join_training_universe(_t(spark, data_dir))
+def semi_join_training_universe(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return ds.semi_join_training_universe(_t(spark, data_dir), **settings)
 
 
 # Sources and ingest ---------------------------------------------------------------
@@ -174,8 +174,8 @@ def ingest_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_ingest_insert_ignore(spark, data_dir)
 
 
-def upsert_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.run_upsert_candles(spark, data_dir)
+def upsert_candles(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return ingest.run_upsert_candles(spark, data_dir, **settings)
 
 
 def validate_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +189,8 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_summary(_t(spark, data_dir).exchange_pages)
 
 
-def backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.backfill_ranges(_t(spark, data_dir))
+def backfill_ranges(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return ingest.backfill_ranges(_t(spark, data_dir), **settings)
 
 
 def symbol_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +198,10 @@ def symbol_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.symbol_extent(t.candles_1m, t.bucket_map)
 
 
-def coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Coverage audit; the report is written once and returned as read back."""
     path = new_work_path(spark, "coverage-audit")
-    write_parquet(quality.coverage_audit(_t(spark, data_dir).candles_1m), path)
+    write_parquet(quality.coverage_audit(_t(spark, data_dir).candles_1m, **settings), path)
     return spark.read.parquet(path)
 
 
@@ -209,8 +209,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_profile(_t(spark, data_dir).candles_1m)
 
 
-def filter_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return universe.filter_universe(_t(spark, data_dir).bucket_map, "all")
+def filter_universe(spark: SparkSession, data_dir: str, chosen="all") -> DataFrame:
+    return universe.filter_universe(_t(spark, data_dir).bucket_map, chosen)
 
 
 def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,24 +220,24 @@ def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Live signals ------------------------------------------------------------------------
 
-def daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.run_daily_signals(spark, data_dir)
+def daily_signals(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return sg.run_daily_signals(spark, data_dir, **settings)
 
 
-def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.SignalRun(_t(spark, data_dir)).status
+def feed_status(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return sg.SignalRun(_t(spark, data_dir), **settings).status
 
 
-def signal_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.SignalRun(_t(spark, data_dir)).diagnostics()
+def signal_diagnostics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return sg.SignalRun(_t(spark, data_dir), **settings).diagnostics()
 
 
-def top_percentile_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.top_percentile_live(_t(spark, data_dir))
+def top_percentile_live(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return sg.top_percentile_live(_t(spark, data_dir), **settings)
 
 
-def bracket_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.bracket_prices(_t(spark, data_dir))
+def bracket_prices(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return sg.bracket_prices(_t(spark, data_dir), **settings)
 
 
 def probability_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,37 +259,37 @@ def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.latest_model_version(_t(spark, data_dir).model_registry)
 
 
-def version_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.version_retention(_t(spark, data_dir).model_registry)
+def version_retention(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return reg.version_retention(_t(spark, data_dir).model_registry, **settings)
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.cv_summary(_t(spark, data_dir).model_registry)
 
 
-def gate_fee_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gates.gate_fee_adjusted(_t(spark, data_dir).backtest_reports)
+def gate_fee_adjusted(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return gates.gate_fee_adjusted(_t(spark, data_dir).backtest_reports, **settings)
 
 
-def gate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gates.gate_weekly(_t(spark, data_dir).backtest_reports)
+def gate_weekly(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return gates.gate_weekly(_t(spark, data_dir).backtest_reports, **settings)
 
 
-def gate_forward_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gates.gate_forward_walk(_t(spark, data_dir).backtest_reports)
+def gate_forward_walk(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return gates.gate_forward_walk(_t(spark, data_dir).backtest_reports, **settings)
 
 
-def gate_emergency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gates.gate_emergency(_t(spark, data_dir).backtest_reports)
+def gate_emergency(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return gates.gate_emergency(_t(spark, data_dir).backtest_reports, **settings)
 
 
 def best_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.best_configuration(_t(spark, data_dir).backtest_reports)
 
 
-def gate_champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_champion_challenger(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     t = _t(spark, data_dir)
-    return gates.gate_champion_challenger(t.backtest_reports, t.model_registry)
+    return gates.gate_champion_challenger(t.backtest_reports, t.model_registry, **settings)
 
 
 # Monitoring ---------------------------------------------------------------------------
@@ -304,13 +304,13 @@ def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.drift_alerts(t.performance_log, t.model_registry)
 
 
-def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_decision(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     t = _t(spark, data_dir)
-    return monitoring.retrain_decision(t.performance_log, t.model_registry)
+    return monitoring.retrain_decision(t.performance_log, t.model_registry, **settings)
 
 
-def performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.performance_history(_t(spark, data_dir).performance_log)
+def performance_history(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return monitoring.performance_history(_t(spark, data_dir).performance_log, **settings)
 
 
 def metric_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +321,8 @@ def metric_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.metric_roc_auc(_t(spark, data_dir))
 
 
-def evaluate_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.run_evaluate_recent(spark, data_dir)
+def evaluate_recent(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return ev.run_evaluate_recent(spark, data_dir, **settings)
 
 
 # Checks of stored history and live models -------------------------------------

@@ -66,11 +66,13 @@ class SignalRun:
     ``feeds`` may give each symbol's bar count and latest bar at ``now`` (as ``bar_feeds`` does), so that no bars are read.
     """
 
-    def __init__(self, tables: Tables, now: Column | None = None, version: str | None = None, buckets="all",
+    def __init__(self, tables: Tables, now: Column | str | None = None, version: str | None = None, buckets="all",
                  percentile: float = 99.0, min_proba: float = 0.25, profile: str = "standard",
                  min_bars: int = 101, max_age_hours: float = 3.0, bar_sec: int = 300, bars: DataFrame | None = None,
                  feeds: DataFrame | None = None):
         self.tables = tables
+        if isinstance(now, str):
+            now = F.lit(now).cast("timestamp")
         self.now = now if now is not None else default_now(tables)
         self.version = version or latest_version(tables.model_scores)
         self.percentile = float(percentile)
