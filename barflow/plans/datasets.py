@@ -110,9 +110,13 @@ def split_by_date(tables: Tables, split_days: int = 14, now_ms: int | None = Non
 
 
 def write_holdout(spark: SparkSession, tables: Tables, output_dir: str | None = None, split_days: int = 14) -> DataFrame:
-    """Writes holdout bars partitioned by symbol and returns what reading the folder gives."""
+    """Writes the holdout bars of ``split_by_date`` partitioned by symbol and returns what reading the folder gives.
+
+    The cutoff is a midnight, where a bar begins, so only candles from then on are read.
+    """
     out = output_dir or new_work_path(spark, "holdout")
-    holdout = split_by_date(tables, split_days).where(F.col("split") == "holdout").select(*BAR_COLUMNS)
+    cutoff = date_split_cutoff_ms(greatest_candle_time(tables.candles_1m) or 0, split_days)
+    holdout = bars_from_raw(tables.candles_1m.where(F.col("timestamp") >= F.lit(cutoff)), 300)
     write_parquet(holdout, out, partition_by=["symbol"])
     schema = "ts timestamp, open double, high double, low double, close double, volume double, symbol string"
     return spark.read.schema(schema).parquet(out).select(*BAR_COLUMNS)
