@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.words import BASE, hash_words, mix, text_blocks
+from barflow.llm.words import BASE, BLOCK_BYTES, hash_words, mix, text_blocks
 
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 #: Bytes of text whose repeats are settled together before anything is sent.
@@ -35,8 +35,20 @@ PLACE_BITS = 32
 
 
 def word_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Words as they stand: hashes, first bytes, end bytes, and each text's first word."""
-    return hash_words(data, offsets, lower=False)
+    """Words as they stand: hashes, first bytes, end bytes, and each text's first word.
+
+    A few texts are hashed at a time, since hashing takes many times the memory of a text.
+    """
+    parts, at, known = [], 0, 0
+    while at < len(offsets) - 1:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+        begin = offsets[at]
+        hashes, starts, ends, firsts = hash_words(data[begin : offsets[end]], offsets[at : end + 1] - begin, lower=False)
+        parts.append((hashes, starts + begin, ends + begin, firsts[:-1] + known))
+        at, known = end, known + len(hashes)
+    parts.append((np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.array([known])))
+    hashes, starts, ends, firsts = (np.concatenate(column) for column in zip(*parts, strict=True))
+    return hashes, starts, ends, firsts
 
 
 def byte_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
@@ -163,6 +175,7 @@ def grouped_windows(docs: DataFrame, tokenize: Callable, width: int, marker: int
                 for block in text_blocks(batch.column(1), MARKING_BYTES):
                     own = slice(block[0], block[0] + len(block[2]) - 1)
                     yield _marked_rows(block, ids[own], keys[own], tokenize, width, marker, same_document, frequent)
+            pa.default_memory_pool().release_unused()  # the worker lives on
         return rows.select("doc_id", "text", text_key(F.col("text"))).mapInArrow(mark, ROWS_SCHEMA)
 
     frequent = np.zeros(0, np.int64)
