@@ -113,3 +113,17 @@ def test_recent_evaluation_rows_equal_whole_history_features(spark, sf001):
         want_df = rows.join(distinct_scores(t.model_scores, ev.version).select("symbol", "ts", "proba"), ["symbol", "ts"])
         want = {tuple(r) for r in want_df.collect()}
         assert got == want and len(want) > 0
+
+
+def test_bounds_of_many_groups_are_not_broadcast(spark):
+    """Copies of each group's bounds for its slices would all pass through Spark's driver."""
+    scored = spark.range(4000).select((F.col("id") % 40).alias("symbol"), F.rand(1).alias("proba"), (F.rand(2) > 0.5).alias("target"))
+    found = roc_auc(scored, ["symbol"])
+    assert found.count() == 40 and len(found.collect()) == 40
+    lines = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*|")) for line in lines]
+    copies = [i for i, line in enumerate(lines) if "Generate explode" in line]
+    assert copies
+    for i in copies:
+        above = (lines[j] for j in range(i, -1, -1) if depth[j] <= min(depth[j : i + 1]))  # what the copies go through
+        assert "SortMergeJoin" in next(line for line in above if "BroadcastExchange" in line or "Join" in line)
