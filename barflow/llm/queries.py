@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from barflow.llm import fingerprints, licenses, mixing, neighbours, packing, quality
 from barflow.llm.hosts import Rule, judge_pages
 from barflow.llm.near_duplicates import near_duplicate_groups
-from barflow.llm.repeats import byte_tokens, without_repeats, word_tokens
+from barflow.llm.repeated_strings import cut_repeated_strings
+from barflow.llm.repeats import without_repeats, word_tokens
 
 PAGE_RULES = [
     Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -78,8 +79,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 50-byte strings that documents with smaller ids hold."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    left = without_repeats(docs, byte_tokens, 50, 20, same_document=False, separator=b"")
-    return left.select("doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = cut_repeated_strings(docs, width=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
