@@ -11,6 +11,7 @@ from barflow.functions.scalars import (  # re-exported helpers
     daily_keep_count,
     horizon_rows,
     whole_json,
+    count_below,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "daily_keep_count",
     "horizon_rows",
     "whole_json",
+    "count_below",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow import FEATURE_NAMES
-from barflow.functions import safe_div
+from barflow.functions import count_below, safe_div
 from barflow.operators.bars import BARS_300_SQL
 from barflow.operators.features import FEATURES_300_SQL, complete_rows, horizons
 from barflow.operators.frames import with_one_row
@@ -62,7 +62,7 @@ def feature_drift(features: DataFrame, latest: DataFrame, days: int = 7, bins: i
         mean("old").alias("baseline_mean"), mean("new").alias("recent_mean"),
         F.percentile_approx("value", [i / bins for i in range(1, bins)], 10_000).alias("bounds"))
     binned = values.join(F.broadcast(totals.select("feature", "bounds")), "feature").select(
-        "feature", "value", "old", "new", F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bin"))
+        "feature", "value", "old", "new", count_below(F.col("bounds"), F.col("value"), bins - 1).alias("bin"))
     earlier = Window.partitionBy("feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     below = binned.groupBy("feature", "bin").agg(F.sum("old").alias("_old"), F.sum("new").alias("_new")).select(
         "feature", "bin", *[F.coalesce(F.sum(f"_{side}").over(earlier), F.lit(0)).alias(f"{side}_below") for side in ("old", "new")])

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.functions import count_below
 from barflow.operators.metrics import roc_auc
 from barflow.plans import datasets as ds
 from barflow.plans import evaluation as ev
@@ -127,3 +128,12 @@ def test_bounds_of_many_groups_are_not_broadcast(spark):
     for i in copies:
         above = (lines[j] for j in range(i, -1, -1) if depth[j] <= min(depth[j : i + 1]))  # what the copies go through
         assert "SortMergeJoin" in next(line for line in above if "BroadcastExchange" in line or "Join" in line)
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 8, 255])
+def test_count_below_halves_the_bounds(spark, size):
+    """Equal bounds, values on a bound and beyond all of them give what a plain count gives."""
+    bounds = sorted((i * 7 % 11) / 2 for i in range(size))
+    rows = spark.createDataFrame([(v / 4,) for v in range(-2, 30)], "value double")
+    below = count_below(F.array(*map(F.lit, bounds)), F.col("value"), size)
+    assert [r["n"] for r in rows.select(below.alias("n")).collect()] == [sum(b < v / 4 for b in bounds) for v in range(-2, 30)]
