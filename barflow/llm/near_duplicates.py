@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components, stored
-from barflow.llm.words import hash_words, mix, text_blocks, window_hashes
+from barflow.llm.words import freed, hash_words, mix, text_blocks, window_hashes
 
 MEMBERS_PER_TASK = 500
 PARITY_BITS = 1024
@@ -51,7 +51,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, bands: int, rows: int,
     factors = np.random.default_rng(seed).integers(1, 2**63, (2 * bands * rows, 1), np.uint64) | np.uint64(1)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freed(batches):
             sizes, keys, parities, sides = [], [], [], ([], [])
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.tokens import encoder
+from barflow.llm.words import freed
 from barflow.session import new_work_path
 
 #: With their ids, about 100 MB; the few sequences left open at the end of a task are all that is wasted.
@@ -75,7 +76,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(ranks_file)
-        for whole in batches:
+        for whole in freed(batches):
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
                 rows = []
@@ -112,7 +113,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, open_sequences: int = 1
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
         bins = OpenSequences(capacity, open_sequences)
-        for batch in batches:
+        for batch in freed(batches):
             placed = [bins.place(n) for n in batch.column("length").to_pylist()]
             numbers, offsets = zip(*placed, strict=True) if placed else ((), ())
             yield pa.RecordBatch.from_arrays(

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.words import freed
+
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
@@ -120,7 +122,7 @@ def score_quality(docs: DataFrame, model: CompressionClassifier, column: str = "
     """
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = model.compressors()
-        for texts in columns:
+        for texts in freed(columns):
             yield pa.array(model.scores([(t.as_py() or "").encode() for t in texts], compressors), pa.float64())
 
     return docs.withColumn(column, F.arrow_udf(score, "double")("text"))

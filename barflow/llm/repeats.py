@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.words import BASE, BLOCK_BYTES, hash_words, mix, text_blocks
+from barflow.llm.words import BASE, BLOCK_BYTES, freed, hash_words, mix, text_blocks
 
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 #: Bytes of text whose repeats are settled together before anything is sent.
@@ -170,12 +170,11 @@ def grouped_windows(docs: DataFrame, tokenize: Callable, width: int, marker: int
 
     def marked(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in freed(batches):
                 ids, keys = (batch.column(i).to_numpy() for i in (0, 2))
                 for block in text_blocks(batch.column(1), MARKING_BYTES):
                     own = slice(block[0], block[0] + len(block[2]) - 1)
                     yield _marked_rows(block, ids[own], keys[own], tokenize, width, marker, same_document, frequent)
-            pa.default_memory_pool().release_unused()  # the worker lives on
         return rows.select("doc_id", "text", text_key(F.col("text"))).mapInArrow(mark, ROWS_SCHEMA)
 
     frequent = np.zeros(0, np.int64)
@@ -244,7 +243,7 @@ def cut_repeats(docs: DataFrame, tokenize: Callable, width: int, marker: int, sa
         return {"kept": kept, "n_tokens": len(gone), "n_removed": int(gone.sum()), "n_spans": spans}
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, runs in columns:
+        for texts, runs in freed(columns):
             results = []
             for at, data, offsets in text_blocks(texts):
                 _, starts, ends, firsts = tokenize(data, offsets)

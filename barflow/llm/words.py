@@ -20,6 +20,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def freed(batches: Iterator) -> Iterator:
+    """The same batches, or groups of columns.  Memory of earlier ones goes back to the system: Arrow would keep it, and workers live on."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``block_bytes``: first row, bytes, and the offsets of the texts in them.
 
